@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordqa.functions.plan import compute_once
 from recordqa.functions.sql import (entities_of, field_size, field_size_dynamic, first_entity,
                                     link_targets, lit, str_array, trim_ws)
 from recordqa.schema import (CATEGORIES, COMPLETENESS_LABELS, COMPLETENESS_TYPES,
@@ -26,17 +27,14 @@ def with_side_views(records: DataFrame) -> DataFrame:
     linkable fields has a resource or value equal to the entity id, both
     trimmed of white space (case counts).
     """
-    out = records
     ctx = ", ".join(lit(t) for t in CONTEXTUAL_TYPES)
-    for side in SIDES:
-        proxy = f"_{side}_proxy"
-        links = f"_{side}_links"
-        out = (out.withColumn(proxy, F.expr(first_entity("Proxy", side)))
-               .withColumn(links, F.expr(link_targets(proxy, LINKABLE_FIELDS)))
-               .withColumn(f"_{side}_linked", F.expr(
-                   f"filter(entities, e -> e.type IN ({ctx}) AND e.about IS NOT NULL "
-                   f"AND array_contains({links}, {trim_ws('e.about')}))")))
-    return out
+    out = compute_once(records, {f"_{side}_proxy": first_entity("Proxy", side) for side in SIDES})
+    out = compute_once(out, {f"_{side}_links": link_targets(f"_{side}_proxy", LINKABLE_FIELDS)
+                             for side in SIDES})
+    return compute_once(out, {
+        f"_{side}_linked": (f"filter(entities, e -> e.type IN ({ctx}) AND e.about IS NOT NULL "
+                            f"AND array_contains(_{side}_links, {trim_ws('e.about')}))")
+        for side in SIDES})
 
 
 def _summed_counts(entities: str, type_: str) -> str:
@@ -64,8 +62,7 @@ def side_counts_expr() -> str:
 def with_side_counts(records: DataFrame) -> DataFrame:
     """Add ``side_counts``: array of the 224 counts in field-catalog order."""
     viewed = with_side_views(records)
-    return viewed.withColumn("side_counts", F.expr(side_counts_expr())).drop(
-        *[c for c in viewed.columns if c.startswith("_") and c not in records.columns])
+    return compute_once(viewed, {"side_counts": side_counts_expr()}, keep=records.columns)
 
 
 def side_cardinality(records: DataFrame) -> DataFrame:
@@ -119,11 +116,11 @@ def completeness_counts_expr() -> str:
 
 def with_completeness_counts(records: DataFrame) -> DataFrame:
     """Add ``field_counts`` (125 counts) to each record."""
-    return (records.withColumn("_provider_proxy", F.expr(first_entity("Proxy", "provider")))
-            .withColumn("_first_ProvidedCHO", F.expr(first_entity("ProvidedCHO")))
-            .withColumn("_first_Aggregation", F.expr(first_entity("Aggregation")))
-            .withColumn("field_counts", F.expr(completeness_counts_expr()))
-            .drop("_provider_proxy", "_first_ProvidedCHO", "_first_Aggregation"))
+    firsts = compute_once(records, {
+        "_provider_proxy": first_entity("Proxy", "provider"),
+        "_first_ProvidedCHO": first_entity("ProvidedCHO"),
+        "_first_Aggregation": first_entity("Aggregation")})
+    return compute_once(firsts, {"field_counts": completeness_counts_expr()}, keep=records.columns)
 
 
 def field_cardinality(records: DataFrame) -> DataFrame:
@@ -180,10 +177,9 @@ def problem_exprs(proxy: str = "_provider_proxy", placeholders=PLACEHOLDERS) ->
 
 
 def with_problems(records: DataFrame) -> DataFrame:
-    out = records.withColumn("_provider_proxy", F.expr(first_entity("Proxy", "provider")))
-    for name, expr in problem_exprs().items():
-        out = out.withColumn(name, F.coalesce(F.expr(expr), F.lit(0)).cast("int"))
-    return out.drop("_provider_proxy")
+    out = compute_once(records, {"_provider_proxy": first_entity("Proxy", "provider")})
+    return compute_once(out, {name: F.coalesce(F.expr(expr), F.lit(0)).cast("int")
+                              for name, expr in problem_exprs().items()}, keep=records.columns)
 
 
 def problem_catalog(records: DataFrame) -> DataFrame:
@@ -198,7 +194,7 @@ def record_report(records: DataFrame) -> DataFrame:
               f"'instances', {field_size_dynamic('p', 'f')}, "
               f"'blank', CASE WHEN f = 'rdf:about' THEN false ELSE forall(coalesce(p.fields[f], array()), "
               f"i -> i.value IS NOT NULL AND i.resource IS NULL AND {trim_ws('i.value')} = '') END))")
-    return (records.withColumn("p", F.expr(first_entity("Proxy", "provider")))
+    return (compute_once(records, {"p": first_entity("Proxy", "provider")}, keep=["line_id"])
             .select("line_id", F.inline(F.expr(status)))
             .select("line_id", "field",
                     F.when(F.col("instances") == 0, "missing")

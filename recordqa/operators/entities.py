@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordqa.functions.plan import compute_once
 from recordqa.functions.sql import field_size_dynamic, first_entity, lit, str_array, trim_ws
 from recordqa.schema import CONTEXTUAL_TYPES, ENTITY_FIELDS, LINKABLE_FIELDS
 
@@ -78,9 +79,8 @@ def entity_edges(coded: DataFrame, keep: list[str] | None = None) -> DataFrame:
              f"x -> x.entity_id IS NOT NULL AND x.entity_id <> '')")
     provider = (F.when(F.col("data_provider_code") != 0, F.col("data_provider_code"))
                 .when(F.col("provider_code") != 0, F.col("provider_code")).otherwise(F.lit(0)))
-    return (coded
-            .withColumn("_pp", F.expr(first_entity("Proxy", "provider")))
-            .withColumn("_ep", F.expr(first_entity("Proxy", "enriched")))
+    return (compute_once(coded, {"_pp": first_entity("Proxy", "provider"),
+                                 "_ep": first_entity("Proxy", "enriched")})
             .select("line_id", "record_id", provider.cast("int").alias("provider"), "_pp", "_ep",
                     *keep, F.inline(F.expr(edges))))
 
@@ -135,9 +135,8 @@ def disconnected_entities(records: DataFrame) -> DataFrame:
                "array_distinct(filter(transform(_ents, x -> x.id), id -> array_contains(_pt, id))), "
                "(r, k) -> array_union(r, flatten(transform(filter(_ents, x -> array_contains(r, x.id)), "
                "x -> x.targets))))")
-    return (records.withColumn("_ents", F.expr(ents))
-            .withColumn("_pt", F.expr(proxy_targets))
-            .withColumn("_reached", F.expr(reached))
+    out = compute_once(records, {"_ents": ents, "_pt": proxy_targets}, keep=["line_id", "record_id"])
+    return (compute_once(out, {"_reached": reached})
             .select("line_id", "record_id",
                     F.size("_ents").alias("entities"),
                     F.expr("size(filter(_ents, x -> NOT array_contains(_pt, x.id)))").alias("unlinked"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordqa.functions.plan import compute_once
 from recordqa.functions.sql import lit
 from recordqa.operators.facets import CODE_COLUMNS, with_facets
 from recordqa.schema import LANGUAGE_FIELDS
@@ -28,10 +29,8 @@ def _tag_arrays_expr() -> str:
 
 
 def _with_type_lists(records: DataFrame) -> DataFrame:
-    out = records
-    for type_ in sorted({t for t, _ in LANGUAGE_FIELDS}):
-        out = out.withColumn(f"_lt_{type_}", F.expr(f"filter(entities, e -> e.type = {lit(type_)})"))
-    return out
+    return compute_once(records, {f"_lt_{t}": f"filter(entities, e -> e.type = {lit(t)})"
+                                  for t in sorted({t for t, _ in LANGUAGE_FIELDS})})
 
 
 def _field_tag_counts_expr() -> str:

@@ -10,22 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordqa.functions.plan import compute_once
 from recordqa.functions.sql import first_entity, lit, str_array
 from recordqa.schema import FIELD_METRICS, MULTILINGUAL_FIELDS, RECORD_MULTILINGUALITY, SIDES
 
 
 def with_language_arrays(records: DataFrame) -> DataFrame:
     """Add ``_ml_<side>``: per multilingual field, (instances n, tags array)."""
-    out = records
-    for side in SIDES:
-        proxy = f"_mp_{side}"
-        out = out.withColumn(proxy, F.expr(first_entity("Proxy", side)))
-        out = out.withColumn(f"_ml_{side}", F.expr(
-            f"transform({str_array(MULTILINGUAL_FIELDS)}, f -> named_struct("
-            f"'n', coalesce(size({proxy}.fields[f]), 0), "
-            f"'langs', filter(transform(coalesce({proxy}.fields[f], array()), i -> i.lang), "
-            f"l -> l IS NOT NULL)))")).drop(proxy)
-    return out
+    proxies = compute_once(records, {f"_mp_{side}": first_entity("Proxy", side) for side in SIDES})
+    return compute_once(proxies, {
+        f"_ml_{side}": (f"transform({str_array(MULTILINGUAL_FIELDS)}, f -> named_struct("
+                        f"'n', coalesce(size(_mp_{side}.fields[f]), 0), "
+                        f"'langs', filter(transform(coalesce(_mp_{side}.fields[f], array()), i -> i.lang), "
+                        f"l -> l IS NOT NULL)))")
+        for side in SIDES}, keep=records.columns)
 
 
 def field_metrics_expr(side: str) -> str:
@@ -73,10 +71,7 @@ def record_metric_exprs() -> dict[str, str]:
 
 def with_record_metrics(records: DataFrame) -> DataFrame:
     """Add the twelve record multilinguality columns (and the language arrays)."""
-    out = with_language_arrays(records)
-    for name, expr in record_metric_exprs().items():
-        out = out.withColumn(name, F.expr(expr))
-    return out
+    return compute_once(with_language_arrays(records), record_metric_exprs())
 
 
 def record_multilinguality(records: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordqa.functions.plan import compute_once
 from recordqa.functions.sql import lit
 from recordqa.schema import (BEAN_LISTS, BEAN_SIDE_FLAG, BEAN_WEB_RESOURCES, ENTITY_TYPES,
                              NAMESPACES, PREFIXED_LISTS, SIDE_FLAG)
@@ -141,10 +142,9 @@ def normalize(valid: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = keep or []
     entities = (f"CASE WHEN {dialect_expr()} = 'bean' THEN {_all_entities('doc', True)} "
                 f"ELSE {_all_entities('doc', False)} END")
-    return valid.select(
-        "line_id", *keep,
-        F.expr(record_id_expr()).alias("record_id"),
-        F.expr(dialect_expr()).alias("dialect"),
-        F.expr(dataset_name_expr()).alias("dataset_name"),
-        F.expr(entities).alias("entities"),
-    )
+    return compute_once(valid, {
+        "record_id": record_id_expr(),
+        "dialect": dialect_expr(),
+        "dataset_name": dataset_name_expr(),
+        "entities": entities,
+    }, keep=["line_id", *keep])

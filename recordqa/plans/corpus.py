@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from recordqa.operators.dimensions import CODE_COLUMNS, add_codes, dimension_names
 from recordqa.operators.normalize import normalize
 from recordqa.schema import DIMENSIONS
-from recordqa.session import checkpoint_dir
+from recordqa.session import checkpoint_dir, prepare
 from recordqa.sources.lines import parse_lines, rejected_lines, valid_lines
 from recordqa.sources.tables import read_table
 
@@ -28,7 +28,7 @@ class Corpus:
     """Input tables and derived record tables of one corpus folder."""
 
     def __init__(self, spark: SparkSession, base: str, lines: DataFrame | None = None):
-        self.spark = spark
+        self.spark = prepare(spark)
         self.base = base
         self._lines = lines
         self._records_override: DataFrame | None = None

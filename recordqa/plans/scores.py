@@ -213,9 +213,10 @@ def dataset_problem_rates_job(spark: SparkSession, base: str) -> DataFrame:
 def facet_intersections_job(spark: SparkSession, base: str) -> DataFrame:
     """Records with a provider proxy for every ordered pair and triple of
     dataset (c), data provider (d) and provider (p)."""
-    coded = Corpus(spark, base).coded.filter(
-        F.expr("exists(entities, e -> e.type = 'Proxy' AND e.side = 'provider')"))
-    finest = coded.groupBy(*CODE_COLUMNS[:3]).agg(F.count(F.lit(1)).alias("count"))
+    coded = Corpus(spark, base).coded
+    has_proxy = F.expr("exists(entities, e -> e.type = 'Proxy' AND e.side = 'provider')")
+    finest = (coded.groupBy(*CODE_COLUMNS[:3]).agg(F.count_if(has_proxy).alias("count"))
+              .filter(F.col("count") > 0))
     key = {"c": "dataset_code", "d": "data_provider_code", "p": "provider_code"}
     orders = ["cd", "dc", "cp", "pc", "pd", "dp", "cdp", "cpd", "dcp", "dpc", "pcd", "pdc"]
     paths = F.array(*[F.struct(F.lit("-".join(o)).alias("path"),

@@ -8,6 +8,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Settings the record jobs need on any session.  Nested-field aliasing through
+# stacked generators mis-binds attributes on the plans these jobs build, so it
+# is switched off; it only narrows struct reads and changes no result.
+REQUIRED_CONF = {
+    "spark.sql.optimizer.expression.nestedPruning.enabled": "false",
+    "spark.sql.optimizer.nestedSchemaPruning.enabled": "false",
+}
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -25,7 +33,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    prepare(spark)
+    return spark
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Apply the settings the record jobs need to an existing session."""
+    for key, value in REQUIRED_CONF.items():
+        spark.conf.set(key, value)
+    return spark
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordqa.functions.plan import compute_once
 from recordqa.functions.sql import lit
 
 # JSON's insignificant white space.
@@ -46,11 +47,9 @@ def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     and last characters make sure the value is an object.
     """
     stripped = f"btrim({text_col}, {lit(JSON_WS)})"
-    return (lines
-            .withColumn("doc", F.expr(f"try_parse_json({text_col})"))
-            .withColumn("valid", F.expr(
-                f"doc IS NOT NULL AND startswith({stripped}, '{{') "
-                f"AND endswith({stripped}, '}}')")))
+    parsed = compute_once(lines, {"doc": f"try_parse_json({text_col})"})
+    return parsed.withColumn("valid", F.expr(
+        f"doc IS NOT NULL AND startswith({stripped}, '{{') AND endswith({stripped}, '}}')"))
 
 
 def rejected_lines(parsed: DataFrame, text_col: str = "line") -> DataFrame:
