@@ -40,8 +40,8 @@ def language_report(spark: SparkSession, base: str, out: str | None = None) -> D
     dist_path = os.path.join(out, "distribution")
     language_distribution(tags).write.mode("overwrite").parquet(dist_path)
     dist = spark.read.parquet(dist_path)
-    write_by_group(language_report_json(dist), os.path.join(out, "json_by_group"), fmt="json")
-    write_by_group(dist, os.path.join(out, "by_group"))
+    # one folder per facet and group, holding that group's JSON document
+    write_by_group(language_report_json(dist), os.path.join(out, "by_group"), fmt="json")
     return dist
 
 

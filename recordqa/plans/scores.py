@@ -277,7 +277,7 @@ def group_folders_job(spark: SparkSession, base: str, out: str | None = None) ->
     """Write the completeness report per facet and group; count rows per folder."""
     out = out or output_dir(spark, "report-groups")
     write_by_group(completeness_statistics(Corpus(spark, base)), out)
-    back = read_by_group(spark, out)
+    back = read_by_group(spark, out, REPORT_SCHEMA)
     return (back.groupBy(F.col("facet").cast("string").alias("facet"),
                          F.col("group_id").cast("string").alias("group_id"))
             .agg(F.count(F.lit(1)).alias("rows")))

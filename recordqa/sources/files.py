@@ -68,21 +68,28 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return with_position(df, "line_no").withColumn("line_no", F.col("line_no") + 1)
 
 
-def write_by_group(report: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a report into one folder per facet and group.
+def write_by_group(report: DataFrame, path: str, fmt: str = "csv") -> None:
+    """Write a report into one folder per facet and group (CSV with a header by default).
 
     Rows are first hash-partitioned by (facet, group_id) so each group's folder
-    gets its rows from one task.
+    gets its rows from one task, in one file.
     """
-    (report.repartition("facet", "group_id")
-     .write.mode("overwrite").partitionBy("facet", "group_id").format(fmt).save(path))
+    writer = (report.repartition("facet", "group_id")
+              .write.mode("overwrite").partitionBy("facet", "group_id").format(fmt))
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    writer.save(path)
 
 
-def read_by_group(spark: SparkSession, path: str) -> DataFrame:
+def read_by_group(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                  fmt: str = "csv") -> DataFrame:
     """Read back a per-group folder tree; facet and group_id stay strings."""
-    return (spark.read.option("basePath", path)
-            .option("recursiveFileLookup", False)
-            .parquet(path))
+    reader = spark.read.option("basePath", path).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
 
 
 def write_side_features(coded: DataFrame, path: str) -> None:
