@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordqa.functions.joins import join_lookup
+from recordqa.functions.joins import BROADCAST_MAX_ROWS
 from recordqa.functions.sql import first_entity, lit
 from recordqa.schema import DIMENSIONS
 
@@ -50,11 +50,15 @@ def clean_dictionary(dictionary: DataFrame) -> DataFrame:
 def add_codes(df: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``<dimension>_code`` for every dimension name column of ``df``."""
     dictionary = clean_dictionary(dictionary)
+    # one size check for the whole dictionary; each dimension's lookup is a part of it
+    small = dictionary.count() <= BROADCAST_MAX_ROWS
     for dim in DIMENSIONS:
         lookup = (dictionary.filter(F.col("dimension") == dim)
                   .select(F.col("name").alias(f"_{dim}_name"),
                           F.col("code").alias(f"_{dim}_code")))
-        df = (join_lookup(df, lookup, F.col(dim) == F.col(f"_{dim}_name"))
+        if small:
+            lookup = F.broadcast(lookup)
+        df = (df.join(lookup, F.col(dim) == F.col(f"_{dim}_name"), "left")
               .withColumn(f"{dim}_code", F.coalesce(F.col(f"_{dim}_code"), F.lit(0)).cast("int"))
               .drop(f"_{dim}_name", f"_{dim}_code"))
     return df

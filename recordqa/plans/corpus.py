@@ -20,7 +20,7 @@ from recordqa.operators.dimensions import CODE_COLUMNS, add_codes, dimension_nam
 from recordqa.operators.normalize import normalize
 from recordqa.schema import DIMENSIONS
 from recordqa.session import checkpoint_dir, prepare
-from recordqa.sources.lines import parse_lines, rejected_lines, valid_lines
+from recordqa.sources.lines import parse_lines, reason_expr, rejected_lines, valid_lines
 from recordqa.sources.tables import read_table
 
 
@@ -32,6 +32,7 @@ class Corpus:
         self.base = base
         self._lines = lines
         self._records_override: DataFrame | None = None
+        self._rejected_override: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
@@ -45,9 +46,11 @@ class Corpus:
     def parsed(self) -> DataFrame:
         return parse_lines(self.lines)
 
-    @cached_property
+    @property
     def rejected(self) -> DataFrame:
         """Lines that are not one JSON object, with the reason."""
+        if self._rejected_override is not None:
+            return self._rejected_override
         return rejected_lines(self.parsed)
 
     @cached_property
@@ -74,13 +77,20 @@ class Corpus:
         return add_codes(dimension_names(self.records), self.dictionary)
 
     def materialize(self) -> "Corpus":
-        """Write the coded records to the shared folder and read them back."""
-        path = os.path.join(checkpoint_dir(self.spark), "recordqa-records",
-                            uuid.uuid4().hex)
+        """Parse every line once, write coded records and rejected lines together
+        to the shared folder, and read both back from there."""
         if self._records_override is not None:
             return self
-        self.coded.write.mode("errorifexists").parquet(path)
-        self._records_override = self.spark.read.parquet(path)
+        path = os.path.join(checkpoint_dir(self.spark), "recordqa-records", uuid.uuid4().hex)
+        parsed = self.parsed.withColumn("reason", F.when(~F.col("valid"), reason_expr()))
+        everything = add_codes(dimension_names(
+            normalize(parsed, keep=["file", "loaded_at", "line_no", "valid", "reason"])),
+            self.dictionary)
+        everything.write.mode("errorifexists").parquet(path)
+        stored = self.spark.read.parquet(path)
+        self._records_override = stored.filter(F.col("valid")).drop("valid", "reason", "line_no")
+        self._rejected_override = (stored.filter(~F.col("valid"))
+                                   .select("line_id", "file", "line_no", "reason"))
         return self
 
     def codes_only(self) -> DataFrame:

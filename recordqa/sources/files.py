@@ -74,7 +74,10 @@ def write_by_group(report: DataFrame, path: str, fmt: str = "csv") -> None:
     Rows are first hash-partitioned by (facet, group_id) so each group's folder
     gets its rows from one task, in one file.
     """
-    writer = (report.repartition("facet", "group_id")
+    # an explicit partition count keeps adaptive execution from merging the
+    # writers into one task
+    parts = report.sparkSession.sparkContext.defaultParallelism
+    writer = (report.repartition(parts, "facet", "group_id")
               .write.mode("overwrite").partitionBy("facet", "group_id").format(fmt))
     if fmt == "csv":
         writer = writer.option("header", True)

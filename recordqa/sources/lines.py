@@ -52,12 +52,15 @@ def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
         f"doc IS NOT NULL AND startswith({stripped}, '{{') AND endswith({stripped}, '}}')"))
 
 
+def reason_expr(text_col: str = "line") -> F.Column:
+    """Why a line is rejected: ``blank`` (empty or only white space) or ``malformed``."""
+    return F.expr(f"CASE WHEN btrim({text_col}, {lit(JSON_WS)}) = '' THEN 'blank' ELSE 'malformed' END")
+
+
 def rejected_lines(parsed: DataFrame, text_col: str = "line") -> DataFrame:
     """One row per invalid line with the reason: ``blank`` or ``malformed``."""
     return (parsed.filter(~F.col("valid"))
-            .select("line_id", "file", "line_no",
-                    F.expr(f"CASE WHEN btrim({text_col}, {lit(JSON_WS)}) = '' "
-                           f"THEN 'blank' ELSE 'malformed' END").alias("reason")))
+            .select("line_id", "file", "line_no", reason_expr(text_col).alias("reason")))
 
 
 def valid_lines(parsed: DataFrame) -> DataFrame:

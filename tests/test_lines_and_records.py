@@ -1,6 +1,9 @@
 """Line validation and the canonical record table."""
 
 import json
+import os
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -96,8 +99,12 @@ def test_mixed_shapes_are_wrapped_and_flattened(spark):
     assert [tuple(i) for i in fields["dc:type"]] == [("v", "fr", None)]
 
 
-def test_normalization_matches_python_model(spark, small):
-    corpus = Corpus(spark, small)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_normalization_matches_python_model(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
+    corpus = Corpus(spark, base)
     spark_rows = {r.line_id: r for r in corpus.records.collect()}
     model = {}
     for r in corpus.table("record_lines").collect():
