@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordqa.functions.plan import compute_once
 from recordqa.operators.completeness import (catalog_label, category_score_exprs,
                                              completeness_scores, field_cardinality,
                                              positive_side_counts, problem_catalog, record_report,
@@ -244,16 +245,19 @@ def approx_distinct_values_job(spark: SparkSession, base: str, rsd: float = 0.01
     distinct values (HyperLogLog++, mergeable partial sketches)."""
     fields = {"dc:title": "dc:title", "dc:description": "dc:description",
               "dc:subject": "dc:subject", "dc:creator": "dc:creator"}
-    coded = Corpus(spark, base).coded.withColumn(
-        "_pp", F.expr("try_element_at(filter(entities, e -> e.type = 'Proxy' AND e.side = 'provider'), 1)"))
+    coded = compute_once(Corpus(spark, base).coded, {
+        "_pp": "try_element_at(filter(entities, e -> e.type = 'Proxy' AND e.side = 'provider'), 1)"},
+        keep=["dataset_code", "line_id"])
     per_field = coded.select("dataset_code", "line_id", F.inline(F.array(*[
         F.struct(F.lit(name).alias("field"),
                  F.expr(f"filter(transform(coalesce(_pp.fields['{f}'], array()), i -> i.value), "
                         f"v -> v IS NOT NULL)").alias("values"))
         for name, f in fields.items()]))).filter(F.size("values") > 0)
-    return (per_field.select("dataset_code", "field", "line_id", F.explode("values").alias("value"))
-            .groupBy("dataset_code", "field")
-            .agg(F.count_distinct("line_id").alias("records"),
+    # each line's first value marks the line, so one aggregation counts both
+    values = per_field.select("dataset_code", "field", F.inline(F.expr(
+        "transform(values, (v, i) -> named_struct('value', v, 'first', i = 0))")))
+    return (values.groupBy("dataset_code", "field")
+            .agg(F.count_if("first").alias("records"),
                  F.approx_count_distinct("value", rsd).alias("distinct_estimate")))
 
 
