@@ -168,7 +168,7 @@ def problem_exprs(proxy: str = "_provider_proxy", placeholders=PLACEHOLDERS) ->
     long_subjects = (f"size(filter({inst('dc:subject')}, i -> i.value IS NOT NULL "
                      f"AND char_length(i.value) > {LONG_SUBJECT_CHARS}))")
     same = (f"CAST(exists({inst('dc:title')}, t -> t.value IS NOT NULL AND {trim_ws('t.value')} <> '' "
-            f"AND exists({inst('dc:description')}, d -> d.value = t.value)) AS INT)")
+            f"AND exists({inst('dc:description')}, d -> d.value <=> t.value)) AS INT)")
     empty_check = f"i -> i.value IS NOT NULL AND ({trim_ws('i.value')} = '' OR {trim_ws('i.value')} IN ({ph}))"
     empty = " + ".join(f"size(filter({inst(f)}, {empty_check}))"
                        for f in ["dc:title", "dc:description", "dc:subject"])

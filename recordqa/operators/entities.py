@@ -97,8 +97,8 @@ def cardinality_expr() -> str:
 def linkage_expr() -> str:
     """Per edge: 0 nobody, 1 provider, 2 enrichment, 3 both; the first linking field decides."""
     def links(proxy: str) -> str:
-        return (f"exists(coalesce({proxy}.fields[f], array()), i -> {trim_ws('i.resource')} = entity_id "
-                f"OR {trim_ws('i.value')} = entity_id)")
+        return (f"exists(coalesce({proxy}.fields[f], array()), i -> {trim_ws("i.resource")} <=> entity_id "
+                f"OR {trim_ws("i.value")} <=> entity_id)")
     return (f"aggregate({str_array(LINKABLE_FIELDS)}, 0, (acc, f) -> CASE WHEN acc <> 0 THEN acc "
             f"ELSE CAST({links('_pp')} AS INT) + 2 * CAST({links('_ep')} AS INT) END)")
 
