@@ -122,15 +122,21 @@ def _metric_value(metric: str) -> str:
 
 
 def wide_field_metrics(records: DataFrame) -> DataFrame:
-    """line_id, record_id and the 240 field metric columns (null where absent)."""
+    """line_id, record_id and the 240 field metric columns (null where absent).
+
+    All metrics are computed once as one array per record; the columns are
+    plain reads of its elements.
+    """
     out = with_language_arrays(records)
-    cols = []
+    per_side = [(f"flatten(transform(_ml_{side}, x -> array("
+                 + ", ".join(f"CASE WHEN x.n > 0 THEN CAST({_metric_value(m)} AS DOUBLE) END"
+                             for m in FIELD_METRICS) + ")))") for side in SIDES]
+    out = compute_once(out, {"_metrics": f"concat({', '.join(per_side)})"}, keep=["line_id", "record_id"])
+    cols, k = [], 0
     for side in SIDES:
-        for i, field in enumerate(MULTILINGUAL_FIELDS):
-            x = f"_ml_{side}[{i}]"
+        for field in MULTILINGUAL_FIELDS:
             for metric in FIELD_METRICS:
-                value = _metric_value(metric).replace("x.", f"{x}.")
-                typ = "DOUBLE" if metric == "per_language" else "BIGINT"
-                cols.append(F.expr(f"CASE WHEN {x}.n > 0 THEN CAST({value} AS {typ}) END")
-                            .alias(f"{side}/{field}/{metric}"))
+                typ = "double" if metric == "per_language" else "bigint"
+                cols.append(F.col("_metrics")[k].cast(typ).alias(f"{side}/{field}/{metric}"))
+                k += 1
     return out.select("line_id", "record_id", *cols)

@@ -116,9 +116,13 @@ def write_chunks(df: DataFrame, path: str, rows_per_file: int) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def number_text(col: F.Column) -> F.Column:
+def number_text(col: F.Column, integral: bool = False) -> F.Column:
     """A number as CSV text without trailing zeros after the point; -1 for null."""
-    text = F.regexp_replace(col.cast("string"), r"\.0$", "")
+    if integral:
+        text = col.cast("string")
+    else:
+        whole = (col == F.floor(col)) & (F.abs(col) < 1e15)
+        text = F.when(whole, F.floor(col).cast("bigint").cast("string")).otherwise(col.cast("string"))
     return F.coalesce(text, F.lit("-1"))
 
 
@@ -129,8 +133,12 @@ def write_feature_csv(df: DataFrame, path: str, header_path: str) -> list[str]:
     is one line naming the columns in order.  Returns the column names.
     """
     cols = df.columns
-    text_cols = [number_text(F.col(f"`{c}`")).alias(c) if not isinstance(df.schema[c].dataType, T.StringType)
-                 else F.col(f"`{c}`") for c in cols]
+    def text(c):
+        typ = df.schema[c].dataType
+        if isinstance(typ, T.StringType):
+            return F.col(f"`{c}`")
+        return number_text(F.col(f"`{c}`"), isinstance(typ, T.IntegralType)).alias(c)
+    text_cols = [text(c) for c in cols]
     df.select(*text_cols).write.mode("overwrite").option("header", False).csv(path)
     spark = df.sparkSession
     (spark.createDataFrame([(",".join(cols),)], "value string").coalesce(1)
