@@ -97,6 +97,10 @@ def binned_histogram(hist: DataFrame, group: list[str] = GROUP, max_bins: int =
     rest; edges are ``e[j] = j * ((max - min) / k) + min`` with ``e[k] = max``,
     and a value's bin is the number of inner edges at or below it.  Filled bins
     report their observed bounds, empty bins their edges.
+
+    One window pass gives each group's shape, one aggregation the filled bins
+    (at most ``max_bins + 1`` per group, all on the window's partitioning), and
+    the output bins of a group are assembled from that short list.
     """
     whole = Window.partitionBy(*group)
     h = (hist
@@ -110,36 +114,28 @@ def binned_histogram(hist: DataFrame, group: list[str] = GROUP, max_bins: int =
          .withColumn("_lo", F.when(F.col("_zero_bin"), F.col("_min_nz")).otherwise(F.col("_min")))
          .withColumn("_width", (F.col("_max") - F.col("_lo")).cast("double") / F.col("_k")))
     edge_count = F.expr("size(filter(sequence(1, _k - 1), j -> j * _width + _lo <= value))")
-    h = h.withColumn("_j", F.when(~F.col("_binned"), F.lit(None))
-                     .when(F.col("_zero_bin") & (F.col("value") == 0), F.lit(-1))
-                     .otherwise(edge_count))
-    binned = h.filter(F.col("_binned"))
-    filled = (binned.groupBy(*group, "_j", "_k", "_lo", "_width", "_max", "_zero_bin")
-              .agg(F.min("value").cast("double").alias("low"),
-                   F.max("value").cast("double").alias("high"),
+    # bin key: the value itself for few values, else the bin number (-1 for the zero bin)
+    key = (F.when(~F.col("_binned"), F.col("value").cast("double"))
+           .when(F.col("_zero_bin") & (F.col("value") == 0), F.lit(-1.0))
+           .otherwise(edge_count.cast("double")))
+    shape = ["_binned", "_zero_bin", "_k", "_lo", "_width", "_max"]
+    filled = (h.withColumn("_key", key)
+              .groupBy(*group, "_key", *shape)
+              .agg(F.min("value").cast("double").alias("low"), F.max("value").cast("double").alias("high"),
                    F.sum("count").alias("count")))
-    # every bin of a binned group, so empty ones can be listed with their edges
-    shapes = binned.select(*group, "_k", "_lo", "_width", "_max", "_zero_bin").distinct()
-    all_bins = shapes.withColumn("_j", F.explode(F.expr("sequence(0, _k - 1)")))
-    empty = (all_bins.join(filled.select(*group, "_j"), [*group, "_j"], "left_anti")
-             .select(*group, "_j", "_zero_bin",
-                     (F.col("_j") * F.col("_width") + F.col("_lo")).alias("low"),
-                     F.when(F.col("_j") + 1 == F.col("_k"), F.col("_max").cast("double"))
-                     .otherwise((F.col("_j") + 1) * F.col("_width") + F.col("_lo")).alias("high"),
-                     F.lit(0).cast("bigint").alias("count")))
-    wide_bins = (filled.select(*group, "_j", "_zero_bin", "low", "high", "count")
-                 .unionByName(empty)
-                 .select(*group,
-                         (F.col("_j") + F.when(F.col("_zero_bin"), 1).otherwise(0)).alias("bin"),
-                         "low", "high", "count"))
-    order = Window.partitionBy(*group).orderBy("value")
-    narrow_bins = (h.filter(~F.col("_binned"))
-                   .select(*group, (F.row_number().over(order) - 1).alias("bin"),
-                           F.col("value").cast("double").alias("low"),
-                           F.col("value").cast("double").alias("high"), "count"))
-    return (narrow_bins.unionByName(wide_bins)
-            .select(*group, F.col("bin").cast("int").alias("bin"), "low", "high",
-                    F.col("count").cast("bigint").alias("count")))
+    per_group = (filled.groupBy(*group, *shape)
+                 .agg(F.array_sort(F.collect_list(F.struct("_key", "low", "high", "count"))).alias("_filled")))
+    assemble = F.expr(
+        "CASE WHEN NOT _binned THEN _filled ELSE concat("
+        "filter(_filled, b -> b._key = -1), "
+        "transform(sequence(0, _k - 1), j -> coalesce("
+        "  try_element_at(filter(_filled, b -> b._key = j), 1), "
+        "  named_struct('_key', CAST(j AS DOUBLE), 'low', j * _width + _lo, "
+        "               'high', CASE WHEN j + 1 = _k THEN CAST(_max AS DOUBLE) ELSE (j + 1) * _width + _lo END, "
+        "               'count', CAST(0 AS BIGINT))))) END")
+    return (per_group.select(*group, F.posexplode(assemble).alias("bin", "b"))
+            .select(*group, F.col("bin").cast("int"), F.col("b.low").alias("low"),
+                    F.col("b.high").alias("high"), F.col("b.count").cast("bigint").alias("count")))
 
 
 def with_zero_rows(pos_hist: DataFrame, group_counts: DataFrame, fields: list[str]) -> DataFrame:
