@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from recordqa.functions.plan import compute_once
 from recordqa.functions.sql import lit
-from recordqa.schema import (BEAN_LISTS, BEAN_SIDE_FLAG, BEAN_WEB_RESOURCES, ENTITY_TYPES,
+from recordqa.schema import (BEAN_LISTS, BEAN_SIDE_FLAG, BEAN_WEB_RESOURCES, ENTITY_FIELDS, ENTITY_TYPES,
                              NAMESPACES, PREFIXED_LISTS, SIDE_FLAG)
 
 INSTANCE_TYPE = "struct<value:string,lang:string,resource:string>"
@@ -36,8 +36,31 @@ def _as_list(doc: str, key: str) -> str:
             f"x -> x IS NOT NULL AND NOT is_variant_null(x))")
 
 
+def bean_form(prefixed: str) -> str:
+    """The bean key of a prefixed field name: namespace + capitalised local name."""
+    ns, local = prefixed.split(":", 1)
+    return ns + local[:1].upper() + local[1:]
+
+
+def _known_keys() -> dict[str, str]:
+    names = {f for fields in ENTITY_FIELDS.values() for f in fields if f != "rdf:about"}
+    names |= {"edm:country", "edm:language"}
+    known = {bean_form(f): f for f in sorted(names)}
+    known[BEAN_SIDE_FLAG] = SIDE_FLAG
+    return known
+
+
 def bean_key_to_prefixed(key: str) -> str:
-    """SQL expression renaming a bean field key to its prefixed name."""
+    """SQL expression renaming a bean field key to its prefixed name.
+
+    Keys of the schema's fields are looked up in a map built by the naming
+    rule; only other keys go through the rule's regular expression.
+    """
+    lookup = "map(" + ", ".join(f"{lit(b)}, {lit(p)}" for b, p in _known_keys().items()) + ")"
+    return f"coalesce({lookup}[{key}], {_bean_key_rule(key)})"
+
+
+def _bean_key_rule(key: str) -> str:
     return (f"CASE WHEN {key} = {lit(BEAN_SIDE_FLAG)} THEN {lit(SIDE_FLAG)} "
             f"WHEN {key} RLIKE {lit(_NS_RE)} THEN concat("
             f"regexp_extract({key}, {lit(_NS_RE)}, 1), ':', "

@@ -35,6 +35,16 @@ def positive_histogram(corpus: Corpus, facets=None) -> DataFrame:
     return facet_histogram(positive_counts_long(corpus), facets, field_col="idx")
 
 
+def histogram_from_features(features: DataFrame, facets=None) -> DataFrame:
+    """The positive-count histogram from a written wide feature table (5 codes,
+    224 counts), without measuring the records again."""
+    counts = F.array(*[F.col(f"`{f}`") for f in FIELD_CATALOG])
+    long = features.select(*CODE_COLUMNS, F.inline(F.filter(
+        F.transform(counts, lambda c, i: F.struct(i.alias("idx"), c.alias("value"))),
+        lambda x: x["value"] > 0)))
+    return facet_histogram(long, facets, field_col="idx")
+
+
 def report_from_histogram(hist: DataFrame) -> DataFrame:
     stats = stats_from_histogram(hist)
     return (stats.withColumn("field", catalog_label("field"))
@@ -68,8 +78,9 @@ def completeness_report(spark: SparkSession, base: str, out: str | None = None)
     corpus = Corpus(spark, base)
     corpus.materialize()
     corpus.rejected.write.mode("overwrite").parquet(os.path.join(out, "rejected"))
-    write_side_features(corpus.coded, os.path.join(out, "features"))
-    hist = positive_histogram(corpus)
+    features_path = os.path.join(out, "features")
+    write_side_features(corpus.coded, features_path)
+    hist = histogram_from_features(spark.read.parquet(features_path))
     hist_path = os.path.join(out, "positive_histogram")
     hist.write.mode("overwrite").parquet(hist_path)
     hist = spark.read.parquet(hist_path)

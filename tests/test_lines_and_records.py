@@ -123,3 +123,16 @@ def test_rejects_and_records_partition_the_lines(spark, small):
     corpus = Corpus(spark, small)
     assert corpus.rejected.count() + corpus.records.count() == corpus.lines.count()
     assert corpus.records.filter(F.col("entities").isNull()).count() == 0
+
+
+def test_converted_text_normalizes_to_the_same_entities(spark, small):
+    from recordqa.plans.ingest import convert_dialect_job
+    converted = convert_dialect_job(spark, small).collect()
+    again = _records(spark, [r.json for r in converted])
+    by_pos = {i + 1: r.line_id for i, r in enumerate(converted)}
+    original = {r.line_id: r for r in Corpus(spark, small).records.collect()}
+    for r in again.collect():
+        src = original[by_pos[r.line_id]]
+        assert r.dialect == "prefixed" and r.record_id == src.record_id
+        key = lambda e: (e[0], e[1])
+        assert sorted(_plain(r.entities), key=key) == sorted(_plain(src.entities), key=key)
