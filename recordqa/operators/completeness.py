@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordqa.functions.plan import compute_once
-from recordqa.functions.sql import (entities_of, field_size, field_size_dynamic, first_entity,
-                                    link_targets, lit, str_array, trim_ws)
+from recordqa.functions.sql import (field_size_dynamic, first_entity, link_targets, lit,
+                                    str_array, trim_ws)
 from recordqa.schema import (CATEGORIES, COMPLETENESS_LABELS, COMPLETENESS_TYPES,
                              CONTEXTUAL_TYPES, ENTITY_FIELDS, FIELD_CATALOG, LINKABLE_FIELDS,
                              LONG_SUBJECT_CHARS, PLACEHOLDERS, PROXY_FIELDS, SIDE_LABELS, SIDES,
@@ -74,16 +74,23 @@ def side_cardinality(records: DataFrame) -> DataFrame:
     return with_side_counts(records).select("line_id", "record_id", F.inline(F.expr(rows)))
 
 
-def positive_side_counts(records: DataFrame, keep: list[str]) -> DataFrame:
+# Field index of the one marker row each record adds when asked, so that group
+# sizes come out of the same aggregation as the counts.
+RECORD_MARKER = -1
+
+
+def positive_side_counts(records: DataFrame, keep: list[str], marker: bool = False) -> DataFrame:
     """(keep..., idx, value) for every side-cardinality count above 0.
 
     ``idx`` is the 0-based field-catalog position; zero counts produce no row,
-    which keeps the long form sparse.
+    which keeps the long form sparse.  With ``marker`` each record also gives
+    one row (idx -1, value 1).
     """
-    return (with_side_counts(records)
-            .select(*keep, F.inline(F.expr(
-                "filter(transform(side_counts, (c, i) -> named_struct('idx', i, 'value', c)), "
-                "x -> x.value > 0)"))))
+    rows = ("filter(transform(side_counts, (c, i) -> named_struct('idx', i, 'value', c)), "
+            "x -> x.value > 0)")
+    if marker:
+        rows = f"concat(array(named_struct('idx', {RECORD_MARKER}, 'value', CAST(1 AS BIGINT))), {rows})"
+    return with_side_counts(records).select(*keep, F.inline(F.expr(rows)))
 
 
 def catalog_label(idx_col: str = "idx"):

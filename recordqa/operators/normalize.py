@@ -10,7 +10,6 @@ is usual, a list inside a list, an object) never null a whole record.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from recordqa.functions.plan import compute_once
 from recordqa.functions.sql import lit

@@ -109,11 +109,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
-
-
-def coded_columns() -> list[str]:
-    return ["line_id", "record_id", *DIMENSIONS, *CODE_COLUMNS]
-
-
-def lit_null(type_: str):
-    return F.lit(None).cast(type_)

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordqa.functions.plan import compute_once
-from recordqa.operators.completeness import (catalog_label, category_score_exprs,
-                                             completeness_scores, field_cardinality,
+from recordqa.operators.completeness import (catalog_label, completeness_scores, field_cardinality,
                                              positive_side_counts, problem_catalog, record_report,
                                              side_cardinality, with_completeness_counts,
                                              with_problems, with_scores, with_side_counts)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recordqa.operators.uniqueness import (field_values, term_weights, uniqueness_report,
                                            uniqueness_totals, value_uniqueness)
