@@ -71,7 +71,8 @@ def value_histogram(corpus: Corpus) -> DataFrame:
     return with_zero_rows(pos, groups, FIELD_CATALOG)
 
 
-def completeness_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def completeness_report(spark: SparkSession, base: str, out: str | None = None,
+                        corpus: Corpus | None = None) -> DataFrame:
     """Main completeness analysis from raw lines to report, writing its outputs.
 
     Writes under ``out`` (a new folder in the shared checkpoint folder by
@@ -82,7 +83,7 @@ def completeness_report(spark: SparkSession, base: str, out: str | None = None)
     from recordqa.sources.files import write_by_group, write_report_csv, write_side_features
 
     out = out or output_dir(spark, "completeness")
-    corpus = Corpus(spark, base)
+    corpus = corpus or Corpus(spark, base)
     corpus.materialize()
     corpus.rejected.write.mode("overwrite").parquet(os.path.join(out, "rejected"))
     features_path = os.path.join(out, "features")

@@ -80,14 +80,15 @@ def duplicate_id_check_job(spark: SparkSession, base: str) -> DataFrame:
     return duplicate_ids(Corpus(spark, base).records)
 
 
-def dictionary_refresh_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def dictionary_refresh_job(spark: SparkSession, base: str, out: str | None = None,
+                           corpus: Corpus | None = None) -> DataFrame:
     """Merge record names into the dictionary and write its three forms.
 
     Writes the new names, the extended dictionary and the pruned dictionary
     (used entries only) under ``out``.
     """
     out = out or output_dir(spark, "dictionary")
-    corpus = Corpus(spark, base)
+    corpus = corpus or Corpus(spark, base)
     refreshed = dictionary_refresh(corpus.dictionary, corpus.coded)
     path = os.path.join(out, "refreshed")
     refreshed.write.mode("overwrite").parquet(path)

@@ -22,14 +22,15 @@ def coded_tags(corpus: Corpus) -> DataFrame:
     return language_tags(corpus.coded, keep=CODE_COLUMNS)
 
 
-def language_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def language_report(spark: SparkSession, base: str, out: str | None = None,
+                    corpus: Corpus | None = None) -> DataFrame:
     """Language distribution per facet group, writing the job's outputs.
 
     Writes the reject table, the per-record language cells, one JSON document
     per group and one folder per facet and group.
     """
     out = out or output_dir(spark, "languages")
-    corpus = Corpus(spark, base)
+    corpus = corpus or Corpus(spark, base)
     corpus.materialize()
     corpus.rejected.write.mode("overwrite").parquet(os.path.join(out, "rejected"))
     tags_path = os.path.join(out, "language_tags")

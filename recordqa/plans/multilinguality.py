@@ -34,7 +34,8 @@ def multilinguality_statistics(corpus: Corpus) -> DataFrame:
     return metric_statistics(metric_histogram(corpus)).select(*REPORT_COLUMNS)
 
 
-def multilinguality_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def multilinguality_report(spark: SparkSession, base: str, out: str | None = None,
+                           corpus: Corpus | None = None) -> DataFrame:
     """Multilinguality statistics with lower medians, writing the job's outputs.
 
     Writes the reject table, the per-record feature table as CSV (-1 for
@@ -42,7 +43,7 @@ def multilinguality_report(spark: SparkSession, base: str, out: str | None = Non
     histograms and one folder per facet and group.
     """
     out = out or output_dir(spark, "multilinguality")
-    corpus = Corpus(spark, base)
+    corpus = corpus or Corpus(spark, base)
     corpus.materialize()
     corpus.rejected.write.mode("overwrite").parquet(os.path.join(out, "rejected"))
     write_feature_csv(wide_field_metrics(corpus.coded), os.path.join(out, "features_csv"),

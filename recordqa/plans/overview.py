@@ -56,13 +56,15 @@ def full_quality_run(spark: SparkSession, base: str, out: str | None = None) ->
     from recordqa.operators.records import duplicate_ids
 
     out = out or output_dir(spark, "full-run")
+    # one parse of the corpus, shared by every step
+    corpus = Corpus(spark, base).materialize()
     steps = [
-        ("dictionaries", lambda p: ingest.dictionary_refresh_job(spark, base, p)),
-        ("completeness", lambda p: completeness.completeness_report(spark, base, p)),
-        ("patterns", lambda p: patterns.field_pattern_report(spark, base, p)),
-        ("multilinguality", lambda p: multilinguality.multilinguality_report(spark, base, p)),
-        ("languages", lambda p: languages.language_report(spark, base, p)),
-        ("vocabularies", lambda p: vocabulary.vocabulary_report(spark, base, p)),
+        ("dictionaries", lambda p: ingest.dictionary_refresh_job(spark, base, p, corpus)),
+        ("completeness", lambda p: completeness.completeness_report(spark, base, p, corpus)),
+        ("patterns", lambda p: patterns.field_pattern_report(spark, base, p, corpus)),
+        ("multilinguality", lambda p: multilinguality.multilinguality_report(spark, base, p, corpus)),
+        ("languages", lambda p: languages.language_report(spark, base, p, corpus)),
+        ("vocabularies", lambda p: vocabulary.vocabulary_report(spark, base, p, corpus)),
     ]
     done = []
     for name, run in steps:
@@ -70,6 +72,6 @@ def full_quality_run(spark: SparkSession, base: str, out: str | None = None) ->
         result = run(path)
         done.append((name, result.count(), path))
     ids_path = os.path.join(out, "duplicate_ids")
-    duplicate_ids(Corpus(spark, base).records).write.mode("overwrite").parquet(ids_path)
+    duplicate_ids(corpus.records).write.mode("overwrite").parquet(ids_path)
     done.append(("duplicate_ids", spark.read.parquet(ids_path).count(), ids_path))
     return spark.createDataFrame(done, "step string, rows bigint, path string")

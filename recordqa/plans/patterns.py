@@ -27,11 +27,12 @@ def patterns_of(spark: SparkSession, base: str) -> DataFrame:
     return pattern_counts(coded_patterns(Corpus(spark, base)))
 
 
-def field_pattern_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def field_pattern_report(spark: SparkSession, base: str, out: str | None = None,
+                         corpus: Corpus | None = None) -> DataFrame:
     """Pattern counts per facet group, writing the narrowed input, field counts,
     clusters and one folder per facet and group."""
     out = out or output_dir(spark, "patterns")
-    corpus = Corpus(spark, base)
+    corpus = corpus or Corpus(spark, base)
     narrowed = coded_patterns(corpus).select(
         *CODE_COLUMNS, *[F.col("pattern_counts")[i].alias(f) for i, f in enumerate(PATTERN_FIELDS)],
         "pattern")

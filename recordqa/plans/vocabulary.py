@@ -75,10 +75,11 @@ def usage_tables(rows: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def vocabulary_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def vocabulary_report(spark: SparkSession, base: str, out: str | None = None,
+                      corpus: Corpus | None = None) -> DataFrame:
     """Per edge: vocabulary, cardinality and linkage; writes every usage table."""
     out = out or output_dir(spark, "vocabulary")
-    corpus = Corpus(spark, base)
+    corpus = corpus or Corpus(spark, base)
     rows_path = os.path.join(out, "edges")
     vocabulary_rows(corpus).select(*REPORT_COLUMNS, "detected").write.mode("overwrite").parquet(rows_path)
     rows = spark.read.parquet(rows_path)
