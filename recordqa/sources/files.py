@@ -72,11 +72,13 @@ def write_by_group(report: DataFrame, path: str, fmt: str = "csv") -> None:
     """Write a report into one folder per facet and group (CSV with a header by default).
 
     Rows are first hash-partitioned by (facet, group_id) so each group's folder
-    gets its rows from one task, in one file.
+    gets its rows from one task, in one file.  The cost is creating files and
+    folders, not moving rows, so the writers are several tasks per core:
+    a task waiting on the file system leaves its core to another.
     """
     # an explicit partition count keeps adaptive execution from merging the
     # writers into one task
-    parts = report.sparkSession.sparkContext.defaultParallelism
+    parts = 4 * report.sparkSession.sparkContext.defaultParallelism
     writer = (report.repartition(parts, "facet", "group_id")
               .write.mode("overwrite").partitionBy("facet", "group_id").format(fmt))
     if fmt == "csv":
