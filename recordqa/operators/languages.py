@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordqa.functions.plan import compute_once
@@ -52,6 +52,45 @@ def language_tags(records: DataFrame, keep: list[str] | None = None) -> DataFram
     return _with_type_lists(records).select("line_id", *keep, F.inline(F.expr(counted)))
 
 
+
+def record_tag_totals(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Per record and language tag: the record's literals with that tag, over all
+    language fields.
+
+    Only real tags count; instances without a tag, links and absent fields are
+    left out.  The sum runs inside each record, so a record gives one row per
+    tag without a shuffle.
+    """
+    keep = keep or []
+    codes = ", ".join(lit(c) for c in CODE_LABELS)
+    pairs = (f"filter(flatten(transform({_field_tag_counts_expr()}, x -> x.pairs)), "
+             f"p -> NOT array_contains(array({codes}), p.tag))")
+    totals = (f"transform(array_distinct(transform(_pairs, p -> p.tag)), t -> named_struct("
+              f"'tag', t, 'n', aggregate(filter(_pairs, p -> p.tag = t), CAST(0 AS BIGINT), "
+              f"(acc, p) -> acc + p.n)))")
+    return (_with_type_lists(records)
+            .select("line_id", *keep, F.expr(pairs).alias("_pairs"))
+            .select("line_id", *keep, F.inline(F.expr(totals))))
+
+
+def language_share_by_dataset(records: DataFrame) -> DataFrame:
+    """Per dataset and language tag: records carrying the tag, their literals with
+    it, and its share of all tagged literals of the dataset.
+
+    The per-record totals are reduced with partial aggregation before the
+    shuffle, so a dataset holding most records still sends one row per task
+    and tag; the share is a window over the reduced (dataset, tag) rows.
+    """
+    per_record = record_tag_totals(records, keep=["dataset_code"])
+    per_tag = (per_record.groupBy("dataset_code", "tag")
+               .agg(F.count(F.lit(1)).alias("records"), F.sum("n").alias("literals")))
+    dataset_total = F.sum("literals").over(Window.partitionBy("dataset_code"))
+    return per_tag.select(
+        F.col("dataset_code").cast("int"), "tag", F.col("records").cast("bigint"),
+        F.col("literals").cast("bigint"),
+        (F.col("literals") / dataset_total).cast("double").alias("share"))
+
+
 def language_cells_of_records(records: DataFrame) -> DataFrame:
     """(line_id, field, cell) computed inside each record, without a shuffle."""
     cells = (f"transform({_field_tag_counts_expr()}, x -> named_struct('field', x.field, "

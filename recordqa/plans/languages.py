@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recordqa.operators.facets import CODE_COLUMNS
 from recordqa.operators.languages import (cells_to_long, language_cells_of_records,
-                                          language_distribution,
+                                          language_distribution, language_share_by_dataset,
                                           language_report_json, language_tags,
                                           languages_by_collection)
 from recordqa.plans.corpus import Corpus
@@ -68,3 +68,8 @@ def language_cells_to_long_job(spark: SparkSession, base: str) -> DataFrame:
     cells = language_cells_of_records(Corpus(spark, base).records).withColumn(
         "cell", F.when(F.col("field").startswith("Timespan/"), F.lit("-1")).otherwise(F.col("cell")))
     return cells_to_long(cells)
+
+
+def language_share_by_dataset_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per dataset, the share of its tagged literals that carry each language tag."""
+    return language_share_by_dataset(Corpus(spark, base).coded)
