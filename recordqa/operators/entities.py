@@ -119,15 +119,17 @@ def classify_ids(ids: DataFrame, rules: VocabularyRules) -> DataFrame:
         .withColumn("detected", F.col("vocabulary") != F.col("entity_id"))
 
 
-def disconnected_entities(records: DataFrame) -> DataFrame:
-    """Per record: entities, those no proxy links to, and those still unreachable
-    after following entity-to-entity links inside the record to any depth."""
+def _with_reach(records: DataFrame) -> DataFrame:
+    """line_id, record_id, ``_ents`` (type, id, link targets of each entity),
+    ``_pt`` (every target of a proxy instance) and ``_reached`` (ids reached from
+    the proxies by following entity-to-entity links inside the record to any
+    depth), all computed within the record."""
     ctx = ", ".join(lit(t) for t in CONTEXTUAL_TYPES)
     targets = (f"filter(flatten(transform(coalesce(map_values(e.fields), array()), v -> flatten("
                f"transform(v, i -> array({trim_ws('i.resource')}, {trim_ws('i.value')}))))), "
                f"x -> x IS NOT NULL)")
     ents = (f"filter(transform(filter(entities, e -> e.type IN ({ctx})), e -> named_struct("
-            f"'id', {trim_ws('e.about')}, 'targets', array_distinct({targets}))), "
+            f"'type', e.type, 'id', {trim_ws('e.about')}, 'targets', array_distinct({targets}))), "
             f"x -> x.id IS NOT NULL AND x.id <> '')")
     proxy_targets = (f"array_distinct(flatten(transform(filter(entities, e -> e.type = 'Proxy'), "
                      f"e -> {targets})))")
@@ -136,9 +138,28 @@ def disconnected_entities(records: DataFrame) -> DataFrame:
                "(r, k) -> array_union(r, flatten(transform(filter(_ents, x -> array_contains(r, x.id)), "
                "x -> x.targets))))")
     out = compute_once(records, {"_ents": ents, "_pt": proxy_targets}, keep=["line_id", "record_id"])
-    return (compute_once(out, {"_reached": reached})
+    return compute_once(out, {"_reached": reached})
+
+
+def disconnected_entities(records: DataFrame) -> DataFrame:
+    """Per record: entities, those no proxy links to, and those still unreachable
+    after following entity-to-entity links inside the record to any depth."""
+    return (_with_reach(records)
             .select("line_id", "record_id",
                     F.size("_ents").alias("entities"),
                     F.expr("size(filter(_ents, x -> NOT array_contains(_pt, x.id)))").alias("unlinked"),
                     F.expr("size(filter(_ents, x -> NOT array_contains(_reached, x.id)))")
                     .alias("unreachable")))
+
+
+def unreachable_entities(records: DataFrame) -> DataFrame:
+    """One row per entity occurrence that no proxy links to: its record, type and
+    id, and whether links between entities still reach it.
+
+    Curators fix the rows with ``reachable`` false first: nothing in the record
+    leads to those entities.  Repeated occurrences of an id give repeated rows,
+    as in the per-record counts.
+    """
+    unlinked = ("transform(filter(_ents, x -> NOT array_contains(_pt, x.id)), x -> named_struct("
+                "'type', x.type, 'entity_id', x.id, 'reachable', array_contains(_reached, x.id)))")
+    return _with_reach(records).select("line_id", "record_id", F.inline(F.expr(unlinked)))

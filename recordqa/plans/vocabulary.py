@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordqa.operators.entities import (VocabularyRules, classify_ids, disconnected_entities,
-                                         entity_edges, with_edge_measures)
+                                         entity_edges, unreachable_entities, with_edge_measures)
 from recordqa.plans.corpus import Corpus
 from recordqa.session import output_dir
 
@@ -118,3 +118,8 @@ def enrichment_by_provider_job(spark: SparkSession, base: str) -> DataFrame:
 
 def disconnected_entity_report_job(spark: SparkSession, base: str) -> DataFrame:
     return disconnected_entities(Corpus(spark, base).records)
+
+
+def unreachable_entities_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per record, the entities no proxy links to, and whether any link reaches them."""
+    return unreachable_entities(Corpus(spark, base).records)

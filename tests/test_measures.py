@@ -7,7 +7,7 @@ import pytest
 from conftest import lines_frame
 from recordqa.operators.completeness import side_cardinality, problem_catalog, record_report
 from recordqa.operators.entities import (VocabularyRules, disconnected_entities, entity_edges,
-                                         with_edge_measures)
+                                         unreachable_entities, with_edge_measures)
 from recordqa.operators.dimensions import add_codes, dimension_names
 from recordqa.operators.languages import language_tags
 from recordqa.operators.multilinguality import field_multilinguality, record_multilinguality
@@ -86,6 +86,13 @@ def test_disconnected_entities(record):
     assert (r.entities, r.unlinked, r.unreachable) == (4, 2, 1)
 
 
+def test_unreachable_entities_list_the_unlinked(record):
+    rows = unreachable_entities(record).collect()
+    assert len(rows) == 2
+    assert sorted(r.reachable for r in rows) == [False, True]
+    assert all(r.entity_id and r.type in ("Agent", "Concept", "Place", "Timespan") for r in rows)
+
+
 def test_side_cardinality_counts_linked_entities(record):
     rows = {(r.side, r.field): r["count"] for r in side_cardinality(record).collect()}
     assert len(rows) == 224
