@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup table may have to be broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest number of rows a lookup table may have to be broadcast.  Dictionary
+# rows (dimension, name, code) take about 100 bytes, so this keeps a broadcast
+# near 25 MB per executor; a larger lookup is joined with a shuffle instead.
+BROADCAST_MAX_ROWS = 250_000
 
 
 def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "left",

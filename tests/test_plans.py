@@ -30,7 +30,8 @@ JOBS = [
     vocabulary.entity_edges_job, vocabulary.entity_counts_job, vocabulary.classify_vocabulary_job,
     vocabulary.entity_cardinality_job, vocabulary.entity_linkage_job,
     vocabulary.vocabulary_usage_job, vocabulary.enrichment_by_provider_job,
-    vocabulary.disconnected_entity_report_job,
+    vocabulary.disconnected_entity_report_job, vocabulary.unreachable_entities_job,
+    languages.language_share_by_dataset_job,
     patterns.pattern_field_counts_job, patterns.cluster_patterns_job, patterns.cluster_summary_job,
     uniqueness.value_uniqueness_job, uniqueness.uniqueness_totals_job, uniqueness.term_weights_job,
     expand_language_maps_job, unresolved_references_job, dataset_quality_overview_job,
@@ -50,3 +51,13 @@ def test_dictionary_lookup_is_broadcast(spark, small):
     plan = Corpus(spark, small).coded._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") >= 5
     assert "SortMergeJoin" not in plan
+
+
+def test_large_dictionary_is_joined_without_hint(spark, small, monkeypatch):
+    """Above the row cap the lookups are left to the planner; the codes stay the same."""
+    from recordqa.operators import dimensions
+    cols = ["line_id", *dimensions.CODE_COLUMNS]
+    hinted = {tuple(r) for r in Corpus(spark, small).coded.select(*cols).collect()}
+    monkeypatch.setattr(dimensions, "BROADCAST_MAX_ROWS", 0)
+    planned = {tuple(r) for r in Corpus(spark, small).coded.select(*cols).collect()}
+    assert hinted and planned == hinted
