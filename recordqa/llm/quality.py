@@ -34,8 +34,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 # added so that groups of nearly equal texts keep their ordinary variation.
 MEASURES = {
     "symbol_share": ("n_symbols / n_words", 0.1),
-    "duplicate_line_share": ("n_dup_lines / n_lines", 0.2),
-    "repeat_share": ("n_repeat_words / n_words", 0.2),
+    "duplicate_line_share": ("n_dup_lines / n_lines", 0.4),
+    "repeat_share": ("n_repeat_words / n_words", 0.3),
     "capital_share": ("n_capitals / word_chars", 0.25),
     "word_length": ("word_chars / n_words", 4.0),
 }
