@@ -11,10 +11,10 @@ pairs.  The steps:
    shingle.  Equal registers estimate the probability Jaccard similarity.
 2. Equal texts are merged; one stands for all of them from here on.
 3. Signatures are cut into bands; texts with an equal band share a bucket.
-4. In each bucket one text of the smallest class is compared with all texts of
-   other classes and then leaves the bucket.  This repeats, with the classes
-   found so far, until every bucket holds a single class: no pair of different
-   classes goes unchecked, and a bucket of any size never forms all its pairs.
+4. In each bucket the most central text, the one that shares most buckets, is
+   compared with all texts of other classes and then leaves the bucket.  This
+   repeats with the classes found so far, smallest class first, as long as it
+   finds links.  A bucket of any size never forms all its pairs.
 
 Texts of fewer than five words are one shingle; null and wordless texts are
 like no other.  Rows with a null id are left out of classes.  Words are
@@ -151,13 +151,14 @@ def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def link_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Classes (doc_id, class_id) of the documents in ``members`` (bucket, doc_id)."""
+    """Classes (doc_id, class_id) of the documents in ``members`` (bucket, doc_id, shared)."""
     classes = stored(members.select("doc_id").distinct().withColumn("class_id", F.col("doc_id")), "classes")
     while True:
         placed = members.join(classes, "doc_id")
-        sizes = placed.groupBy("bucket", "class_id").agg(F.count("*").alias("n"), F.min("doc_id").alias("pivot"))
-        pivots = stored(sizes.groupBy("bucket").agg(F.min(F.struct("n", "pivot", "class_id")).alias("p"), F.count("*").alias("n"))
-                        .where("n > 1").select("bucket", "p.pivot", F.col("p.class_id").alias("pivot_class")), "pivots")
+        sizes = placed.groupBy("bucket", "class_id").agg(
+            F.count("*").alias("n"), F.min(F.struct(-F.col("shared"), "doc_id")).alias("central"))
+        pivots = stored(sizes.groupBy("bucket").agg(F.min(F.struct("n", "central", "class_id")).alias("p"), F.count("*").alias("n"))
+                        .where("n > 1").select("bucket", F.col("p.central.doc_id").alias("pivot"), F.col("p.class_id").alias("pivot_class")), "pivots")
         if pivots.isEmpty():
             return classes
         pairs = (placed.join(pivots, "bucket").where("class_id != pivot_class")
@@ -165,6 +166,8 @@ def link_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
         side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("packed").alias(f"packed_{name}"))
         links = stored(pairs.join(side("a"), "a").join(side("b"), "b")
                        .where(alike("packed_a", "packed_b")).select("a", "b"), "links")
+        if links.isEmpty():
+            return classes
         classes = stored(merge_classes(classes, links), "classes")
         compared = pivots.select("bucket", F.col("pivot").alias("doc_id"))
         members = stored(members.join(pivots.select("bucket"), "bucket", "left_semi")
@@ -179,8 +182,10 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     firsts = stored(sketches.where("digest is not null and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "distinct-texts")
     entries = firsts.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(entries.join(shared, "bucket"), "buckets")
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = entries.join(shared, "bucket")
+    central = members.groupBy("doc_id").agg(F.sum("n").alias("shared"))
+    members = stored(members.drop("n").join(central, "doc_id"), "buckets")
     wanted = members.select("doc_id").distinct()
     sets = stored(shingle_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
     linked = link_classes(members, sets).select(F.col("doc_id").alias("first"), "class_id")

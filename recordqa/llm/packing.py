@@ -103,9 +103,12 @@ def cut_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> Da
                     ranks[length] += 1
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "rank"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, task int, rank long")
+    # ids travel as text, as pandas would turn integers beside a null into floats
+    kind = docs.schema["doc_id"].dataType
+    plain = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    return plain.mapInPandas(
+        cut, "doc_id string, piece int, start long, length long, ids_crc32 long, task int, rank long"
+    ).withColumn("doc_id", F.col("doc_id").cast(kind))
 
 
 class LengthIndex:
