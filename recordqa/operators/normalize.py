@@ -96,7 +96,12 @@ def _fields(m: str, bean: bool) -> str:
     if bean:
         kept = f"map_filter({m}, (k, x) -> k NOT IN ('about', {lit(BEAN_WEB_RESOURCES)}))"
         values = f"transform_values({kept}, (k, x) -> {_instances('x', True)})"
-        return f"transform_keys({values}, (k, x) -> {bean_key_to_prefixed('k')})"
+        names = f"transform(map_keys({kept}), k -> {bean_key_to_prefixed('k')})"
+        # keys that map to one name give one field with the instances of all, in order
+        merged = (f"transform(array({values}), v -> map_from_entries(transform(array_distinct({names}), n -> "
+                  f"struct(n, flatten(map_values(map_filter(v, (k, x) -> {bean_key_to_prefixed('k')} = n)))))))[0]")
+        return (f"CASE WHEN size(array_distinct({names})) = size({names}) "
+                f"THEN transform_keys({values}, (k, x) -> {bean_key_to_prefixed('k')}) ELSE {merged} END")
     kept = f"map_filter({m}, (k, x) -> k <> '@about')"
     return f"transform_values({kept}, (k, x) -> {_instances('x', False)})"
 

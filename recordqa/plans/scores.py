@@ -153,8 +153,11 @@ def field_summary_job(spark: SparkSession, base: str) -> DataFrame:
     hist = per_dataset.unionByName(overall)
     st = stats_from_histogram(hist, group=["dataset_code", "field"], integral=False)
     zeros = (hist.filter(F.col("value") == 0)
-             .groupBy("dataset_code", "field").agg(F.sum("count").alias("_zeros")))
-    return (st.join(zeros, ["dataset_code", "field"], "left")
+             .groupBy(F.col("dataset_code").alias("_code"), F.col("field").alias("_field"))
+             .agg(F.sum("count").alias("_zeros")))
+    # the overall group has no dataset code
+    same = F.col("dataset_code").eqNullSafe(F.col("_code")) & (F.col("field") == F.col("_field"))
+    return (st.join(zeros, same, "left")
             .select(F.col("dataset_code").cast("int"), "field", "count",
                     F.col("middle_median").alias("median"),
                     (100.0 * F.coalesce(F.col("_zeros"), F.lit(0)) / F.col("count")).alias("zeros_pct"),

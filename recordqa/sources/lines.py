@@ -41,15 +41,18 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """Add ``doc`` (variant) and ``valid``.
 
-    A line is valid when its text, with optional JSON white space around it,
-    parses as one JSON object without repeated keys.  ``try_parse_json``
-    rejects duplicate keys, a leading byte-order mark and cut text; the first
-    and last characters make sure the value is an object.
+    A line is valid when its whole text, with optional JSON white space around
+    it, is one JSON object without repeated keys.  The parser stops after the
+    first value and ignores what follows, so the line is parsed as the first
+    element of an array that ends with the line's own hash: text after the
+    object moves the hash away from the second place.
     """
-    stripped = f"btrim({text_col}, {lit(JSON_WS)})"
-    parsed = compute_once(lines, {"doc": f"try_parse_json({text_col})"})
-    return parsed.withColumn("valid", F.expr(
-        f"doc IS NOT NULL AND startswith({stripped}, '{{') AND endswith({stripped}, '}}')"))
+    paired = f"try_parse_json(concat('[', {text_col}, ',', xxhash64({text_col}), ']'))"
+    parsed = compute_once(lines, {"_pair": paired})
+    whole = (f"coalesce(startswith(btrim({text_col}, {lit(JSON_WS)}), '{{') "
+             f"AND try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text_col}), false)")
+    parsed = compute_once(parsed, {"doc": "try_variant_get(_pair, '$[0]', 'variant')", "valid": whole})
+    return parsed.drop("_pair")
 
 
 def reason_expr(text_col: str = "line") -> F.Column:
