@@ -39,6 +39,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 REGISTERS = BANDS * ROWS
 CHUNK_SHINGLES = 1_000_000
+# Largest bitmap of wanted ids sent to all executors: 8 MB.
+FILTER_BITS = 1 << 26
 
 
 def mixed(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -114,6 +116,22 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", per_text(make, "packed binary")(utf8()).alias("s")).select("doc_id", "s.packed")
 
 
+def likely_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is in ``wanted``, and a few others whose hash is the same.
+
+    The ids become a bitmap of bounded size, so other texts are dropped before
+    any shuffle.  The more ids there are, the more other texts stay.
+    """
+    bits = min(FILTER_BITS, 32 * max(wanted.count(), 1024))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    parts = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.getbit(byte, (at % 8).cast("int")) == 1
+    return docs.join(F.broadcast(parts), (F.bitmap_bucket_number(place) == F.col("part")) & found, "left_semi")
+
+
 @F.pandas_udf(BooleanType())
 def alike(left: pd.Series, right: pd.Series) -> pd.Series:
     """Whether two packed shingle sets are similar enough."""
@@ -187,7 +205,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     central = members.groupBy("doc_id").agg(F.sum("n").alias("shared"))
     members = stored(members.drop("n").join(central, "doc_id"), "buckets")
     wanted = members.select("doc_id").distinct()
-    sets = stored(shingle_sets(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
+    sets = stored(shingle_sets(likely_in(docs, wanted).join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
     linked = link_classes(members, sets).select(F.col("doc_id").alias("first"), "class_id")
     copies = sketches.select("doc_id", "digest").join(
         firsts.select("digest", F.col("doc_id").alias("first")), "digest", "left").join(linked, "first", "left")

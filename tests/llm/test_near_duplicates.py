@@ -40,3 +40,11 @@ def test_classes_equal_all_pairs(spark):
     kept = nd.remove_near_duplicates(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, c in found.items() if i == c}
     assert nd.duplicate_classes(docs.limit(0)).count() == 0
+
+
+def test_bitmap_keeps_all_wanted_rows_and_drops_most_others(spark):
+    docs = spark.range(-3000, 3000).withColumnRenamed("id", "doc_id")
+    wanted = docs.where("doc_id % 7 = 0")
+    kept = {r.doc_id for r in nd.likely_in(docs, wanted).collect()}
+    assert {i for i in range(-3000, 3000) if i % 7 == 0} <= kept and len(kept) < 1200
+    assert nd.likely_in(docs, wanted.limit(0)).count() == 0
