@@ -30,9 +30,12 @@ DEFAULT_PATHS = {
 }
 
 
-def invalid_lines_job(spark: SparkSession, base: str) -> DataFrame:
-    """Rejected lines (line_id, file, line_no, reason)."""
-    return Corpus(spark, base).rejected
+def invalid_lines_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write rejected lines (line_id, file, line_no, reason) to a quarantine table and return it."""
+    path = os.path.join(out or output_dir(spark, "rejected-lines"), "rejected")
+    rejected = Corpus(spark, base).rejected
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def normalize_records_job(spark: SparkSession, base: str) -> DataFrame:

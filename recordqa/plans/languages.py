@@ -42,7 +42,7 @@ def language_report(spark: SparkSession, base: str, out: str | None = None,
     language_distribution(tags).write.mode("overwrite").parquet(dist_path)
     dist = spark.read.parquet(dist_path)
     # one folder per facet and group, holding that group's JSON document
-    write_by_group(language_report_json(dist), os.path.join(out, "by_group"), fmt="json")
+    write_by_group(language_report_json(dist), os.path.join(out, "by_group"), fmt="text")
     return dist
 
 

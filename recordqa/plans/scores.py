@@ -167,7 +167,8 @@ def field_summary_job(spark: SparkSession, base: str) -> DataFrame:
 def completeness_legacy_report_job(spark: SparkSession, base: str,
                                    out: str | None = None) -> DataFrame:
     """Mean, min, max and count of scores, flags, counts and problems on facets
-    all, c, d and cd, zeros included; also writes the per-record feature table."""
+    all, c, d and cd, zeros included; also writes the per-record feature table,
+    with and without the record id."""
     out = out or output_dir(spark, "completeness-legacy")
     corpus = Corpus(spark, base)
     s = with_problems(scored(corpus))
@@ -180,8 +181,9 @@ def completeness_legacy_report_job(spark: SparkSession, base: str,
                         *[(F.col("field_counts")[i] > 0).cast("int").alias(labels_exists[i]) for i in idx],
                         *[F.col("field_counts")[i].alias(labels_count[i]) for i in idx],
                         *[F.col(p) for p in problems])
-    features.drop("record_id").write.mode("overwrite").parquet(os.path.join(out, "features"))
-    feats = spark.read.parquet(os.path.join(out, "features"))
+    features.write.parquet(os.path.join(out, "record_features"))
+    feats = spark.read.parquet(os.path.join(out, "record_features")).drop("record_id")
+    feats.write.parquet(os.path.join(out, "features"))
     fields = ([f"score/{c}" for c in CATEGORY_NAMES] + labels_exists + labels_count
               + [f"problem/{p}" for p in problems])
     columns = SCORE_COLUMNS + labels_exists + labels_count + problems
@@ -289,7 +291,7 @@ def group_folders_job(spark: SparkSession, base: str, out: str | None = None) ->
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def chunked_export_job(spark: SparkSession, base: str, rows_per_file: int = 1000,
+def chunked_export_job(spark: SparkSession, base: str, rows_per_file: int = 1_000_000,
                        out: str | None = None) -> DataFrame:
     """Write the wide side-cardinality table in files of at most ``rows_per_file`` rows."""
     out = out or output_dir(spark, "side-features")

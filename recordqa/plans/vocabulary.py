@@ -98,10 +98,32 @@ def _usage_job(name: str):
 
 vocabulary_by_provider_job = _usage_job("by_provider")
 vocabulary_by_entity_job = _usage_job("by_entity")
-vocabulary_entities_job = _usage_job("entities")
 vocabulary_by_linkage_job = _usage_job("by_linkage")
 vocabulary_usage_job = _usage_job("usage")
-vocabulary_providers_job = _usage_job("providers")
+
+
+def _written(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def vocabulary_providers_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Providers per type and vocabulary; also writes the distinct triples they are counted from."""
+    out = out or output_dir(spark, "vocabulary-providers")
+    rows = vocabulary_rows(Corpus(spark, base))
+    triples = _written(rows.select("type", "vocabulary", "provider").distinct(), os.path.join(out, "provider_triples"))
+    return vocabulary_providers(triples)[0]
+
+
+def vocabulary_entities_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Distinct entities with their cardinality; also writes the list without cardinality and
+    the list without entity id, a row for each row of the full list."""
+    out = out or output_dir(spark, "vocabulary-entities")
+    rows = vocabulary_rows(Corpus(spark, base))
+    entities = _written(rows.select("type", "vocabulary", "entity_id", "cardinality").distinct(), os.path.join(out, "entities"))
+    entities.drop("cardinality").write.parquet(os.path.join(out, "entities_without_cardinality"))
+    entities.drop("entity_id").write.parquet(os.path.join(out, "entities_without_id"))
+    return entities
 
 
 def enrichment_by_provider_job(spark: SparkSession, base: str) -> DataFrame:

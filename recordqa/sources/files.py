@@ -40,17 +40,17 @@ def with_position(df: DataFrame, name: str = "position") -> DataFrame:
 def write_report_csv(report: DataFrame, path: str) -> str:
     """Write a statistics report as one CSV file with a header.
 
-    Rows are sorted by facet, group id and the field's catalog position with a
-    distributed sort; ``coalesce(1)`` then concatenates the sorted partitions
-    in order into a single file.  Returns the file's path.
+    Rows are sorted by facet, group id and the field's catalog position inside
+    the one task that writes the file, so their order does not depend on where
+    shuffled data lies.  Returns the file's path.
     """
     index = {f: i for i, f in enumerate(FIELD_CATALOG)}
     idx = F.element_at(F.create_map(*[x for f, i in index.items() for x in (F.lit(f), F.lit(i))]),
                        F.col("field"))
     (report.withColumn("_idx", idx)
-     .orderBy("facet", "group_id", "_idx")
+     .repartition(1)
+     .sortWithinPartitions("facet", "group_id", "_idx")
      .drop("_idx")
-     .coalesce(1)
      .write.mode("overwrite").option("header", True).csv(path))
     return single_csv_file(report.sparkSession, path)
 

@@ -39,10 +39,15 @@ LINE_SCHEMA = T.StructType([
 RECORD_COLUMNS = ["record_id", "line_id", "loaded_at", "dataset", "line"]
 
 
-def read_line_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of record lines from Parquet files under ``source`` (a folder or glob)."""
-    return (spark.readStream.schema(LINE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
+def read_line_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of record lines from Parquet files under ``source`` (a folder or glob).
+
+    A batch takes all files that have arrived unless ``files_per_trigger`` limits it.
+    """
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
 
 
 def latest_versions(lines: DataFrame) -> DataFrame:
@@ -64,7 +69,7 @@ def _write_updates(path: str):
     return write
 
 
-def run_ingest(spark: SparkSession, source: str, out: str, files_per_trigger: int = 1,
+def run_ingest(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None,
                available_now: bool = True) -> None:
     """Run (or resume) both streaming queries until the source is drained.
 
