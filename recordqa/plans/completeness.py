@@ -85,22 +85,22 @@ def completeness_report(spark: SparkSession, base: str, out: str | None = None,
     out = out or output_dir(spark, "completeness")
     corpus = corpus or Corpus(spark, base)
     corpus.materialize()
-    corpus.rejected.write.mode("overwrite").parquet(os.path.join(out, "rejected"))
+    corpus.rejected.write.parquet(os.path.join(out, "rejected"))
     features_path = os.path.join(out, "features")
     write_side_features(corpus.coded, features_path)
     hist = histogram_from_features(spark.read.parquet(features_path))
     hist_path = os.path.join(out, "positive_histogram")
-    hist.write.mode("overwrite").parquet(hist_path)
+    hist.write.parquet(hist_path)
     hist = spark.read.parquet(hist_path)
     report = report_from_histogram(hist)
     report_path = os.path.join(out, "report")
-    report.write.mode("overwrite").parquet(report_path)
+    report.write.parquet(report_path)
     report = spark.read.parquet(report_path)
     write_report_csv(report, os.path.join(out, "report_csv"))
     labelled = hist.withColumn("field", catalog_label("field"))
     groups = facet_record_counts(corpus.coded)
     full_hist = with_zero_rows(labelled, groups, FIELD_CATALOG)
-    full_hist.write.mode("overwrite").parquet(os.path.join(out, "value_histogram"))
+    full_hist.write.parquet(os.path.join(out, "value_histogram"))
     binned_histogram(spark.read.parquet(os.path.join(out, "value_histogram"))).write.mode(
         "overwrite").parquet(os.path.join(out, "binned_histogram"))
     write_by_group(report, os.path.join(out, "by_group"))

@@ -94,10 +94,10 @@ def dictionary_refresh_job(spark: SparkSession, base: str, out: str | None = Non
     corpus = corpus or Corpus(spark, base)
     refreshed = dictionary_refresh(corpus.dictionary, corpus.coded)
     path = os.path.join(out, "refreshed")
-    refreshed.write.mode("overwrite").parquet(path)
+    refreshed.write.parquet(path)
     refreshed = spark.read.parquet(path)
-    new_entries(refreshed).write.mode("overwrite").parquet(os.path.join(out, "new_names"))
-    refreshed.select("dimension", "code", "name").write.mode("overwrite").parquet(
+    new_entries(refreshed).write.parquet(os.path.join(out, "new_names"))
+    refreshed.select("dimension", "code", "name").write.parquet(
         os.path.join(out, "extended"))
-    prune_dictionary(refreshed).write.mode("overwrite").parquet(os.path.join(out, "pruned"))
+    prune_dictionary(refreshed).write.parquet(os.path.join(out, "pruned"))
     return refreshed.select("dimension", F.col("code").cast("int"), "name", "is_new", "used")

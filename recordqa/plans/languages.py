@@ -32,14 +32,14 @@ def language_report(spark: SparkSession, base: str, out: str | None = None,
     out = out or output_dir(spark, "languages")
     corpus = corpus or Corpus(spark, base)
     corpus.materialize()
-    corpus.rejected.write.mode("overwrite").parquet(os.path.join(out, "rejected"))
+    corpus.rejected.write.parquet(os.path.join(out, "rejected"))
     tags_path = os.path.join(out, "language_tags")
-    coded_tags(corpus).write.mode("overwrite").parquet(tags_path)
+    coded_tags(corpus).write.parquet(tags_path)
     tags = spark.read.parquet(tags_path)
-    language_cells_of_records(corpus.coded).write.mode("overwrite").parquet(
+    language_cells_of_records(corpus.coded).write.parquet(
         os.path.join(out, "cells"))
     dist_path = os.path.join(out, "distribution")
-    language_distribution(tags).write.mode("overwrite").parquet(dist_path)
+    language_distribution(tags).write.parquet(dist_path)
     dist = spark.read.parquet(dist_path)
     # one folder per facet and group, holding that group's JSON document
     write_by_group(language_report_json(dist), os.path.join(out, "by_group"), fmt="text")

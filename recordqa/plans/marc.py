@@ -23,7 +23,7 @@ def marc_completeness_job(spark: SparkSession, base: str, out: str | None = None
     lines = spread(read_table(spark, base, "marc_lines"))
     result = marc_completeness(valid_lines(parse_lines(lines)))
     path = os.path.join(out, "features")
-    result.write.mode("overwrite").parquet(path)
+    result.write.parquet(path)
     result = spark.read.parquet(path)
     wide = result.select("line_id", "record_id", "completeness",
                          *[F.col("counts")[i].alias(f) for i, f in enumerate(MARC_FIELDS)])

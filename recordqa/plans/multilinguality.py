@@ -45,16 +45,16 @@ def multilinguality_report(spark: SparkSession, base: str, out: str | None = Non
     out = out or output_dir(spark, "multilinguality")
     corpus = corpus or Corpus(spark, base)
     corpus.materialize()
-    corpus.rejected.write.mode("overwrite").parquet(os.path.join(out, "rejected"))
+    corpus.rejected.write.parquet(os.path.join(out, "rejected"))
     write_feature_csv(wide_field_metrics(corpus.coded), os.path.join(out, "features_csv"),
                       os.path.join(out, "features_header"))
     hist_path = os.path.join(out, "histogram")
-    metric_histogram(corpus).write.mode("overwrite").parquet(hist_path)
+    metric_histogram(corpus).write.parquet(hist_path)
     hist = spark.read.parquet(hist_path)
     stats_path = os.path.join(out, "statistics")
-    metric_statistics(hist).write.mode("overwrite").parquet(stats_path)
+    metric_statistics(hist).write.parquet(stats_path)
     stats = spark.read.parquet(stats_path)
-    binned_histogram(hist).write.mode("overwrite").parquet(os.path.join(out, "binned_histogram"))
+    binned_histogram(hist).write.parquet(os.path.join(out, "binned_histogram"))
     report = stats.select(*REPORT_COLUMNS)
     write_by_group(report, os.path.join(out, "by_group"))
     return report

@@ -72,6 +72,6 @@ def full_quality_run(spark: SparkSession, base: str, out: str | None = None) ->
         result = run(path)
         done.append((name, result.count(), path))
     ids_path = os.path.join(out, "duplicate_ids")
-    duplicate_ids(corpus.records).write.mode("overwrite").parquet(ids_path)
+    duplicate_ids(corpus.records).write.parquet(ids_path)
     done.append(("duplicate_ids", spark.read.parquet(ids_path).count(), ids_path))
     return spark.createDataFrame(done, "step string, rows bigint, path string")

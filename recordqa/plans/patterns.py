@@ -37,12 +37,12 @@ def field_pattern_report(spark: SparkSession, base: str, out: str | None = None,
         *CODE_COLUMNS, *[F.col("pattern_counts")[i].alias(f) for i, f in enumerate(PATTERN_FIELDS)],
         "pattern")
     input_path = os.path.join(out, "pattern_input")
-    narrowed.write.mode("overwrite").parquet(input_path)
+    narrowed.write.parquet(input_path)
     counts_path = os.path.join(out, "patterns")
-    pattern_counts(spark.read.parquet(input_path)).write.mode("overwrite").parquet(counts_path)
+    pattern_counts(spark.read.parquet(input_path)).write.parquet(counts_path)
     pats = spark.read.parquet(counts_path)
-    pattern_field_counts(pats).write.mode("overwrite").parquet(os.path.join(out, "field_counts"))
-    cluster_patterns(pats).write.mode("overwrite").parquet(os.path.join(out, "clusters"))
+    pattern_field_counts(pats).write.parquet(os.path.join(out, "field_counts"))
+    cluster_patterns(pats).write.parquet(os.path.join(out, "clusters"))
     write_by_group(pats, os.path.join(out, "by_group"))
     return pats
 
@@ -56,9 +56,9 @@ def provider_patterns_job(spark: SparkSession, base: str, out: str | None = None
     out = out or output_dir(spark, "provider-patterns")
     per = provider_pattern_counts(coded_patterns(Corpus(spark, base)))
     path = os.path.join(out, "patterns")
-    per.write.mode("overwrite").parquet(path)
+    per.write.parquet(path)
     per = with_corpus_share(spark.read.parquet(path))
-    provider_fields(per).write.mode("overwrite").parquet(os.path.join(out, "fields"))
+    provider_fields(per).write.parquet(os.path.join(out, "fields"))
     return per
 
 

@@ -21,9 +21,9 @@ def record_export(spark: SparkSession, base: str, out: str | None = None) -> Dat
     docs = resolve_documents(read_table(spark, base, "store_documents"),
                              read_table(spark, base, "store_entities"))
     path = os.path.join(out, "resolved")
-    docs.write.mode("overwrite").parquet(path)
+    docs.write.parquet(path)
     docs = spark.read.parquet(path)
-    docs.select("line").write.mode("overwrite").text(os.path.join(out, "jsonl"))
+    docs.select("line").write.text(os.path.join(out, "jsonl"))
     return docs
 
 

@@ -30,12 +30,12 @@ def uniqueness_report_job(spark: SparkSession, base: str, out: str | None = None
     out = out or output_dir(spark, "uniqueness")
     corpus = Corpus(spark, base).materialize()
     values_path = os.path.join(out, "values")
-    field_values(corpus.records).write.mode("overwrite").parquet(values_path)
+    field_values(corpus.records).write.parquet(values_path)
     values = spark.read.parquet(values_path)
-    uniqueness_totals(values).write.mode("overwrite").parquet(os.path.join(out, "totals"))
+    uniqueness_totals(values).write.parquet(os.path.join(out, "totals"))
     report = uniqueness_report(corpus.records.select("line_id", "record_id"),
                                value_uniqueness(values), term_weights(values))
     path = os.path.join(out, "report")
-    report.write.mode("overwrite").parquet(path)
+    report.write.parquet(path)
     report = spark.read.parquet(path)
     return report

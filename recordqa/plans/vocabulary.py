@@ -81,10 +81,10 @@ def vocabulary_report(spark: SparkSession, base: str, out: str | None = None,
     out = out or output_dir(spark, "vocabulary")
     corpus = corpus or Corpus(spark, base)
     rows_path = os.path.join(out, "edges")
-    vocabulary_rows(corpus).select(*REPORT_COLUMNS, "detected").write.mode("overwrite").parquet(rows_path)
+    vocabulary_rows(corpus).select(*REPORT_COLUMNS, "detected").write.parquet(rows_path)
     rows = spark.read.parquet(rows_path)
     for name, table in usage_tables(rows).items():
-        table.write.mode("overwrite").parquet(os.path.join(out, name))
+        table.write.parquet(os.path.join(out, name))
     return rows.select(*REPORT_COLUMNS)
 
 

@@ -51,7 +51,7 @@ def write_report_csv(report: DataFrame, path: str) -> str:
      .repartition(1)
      .sortWithinPartitions("facet", "group_id", "_idx")
      .drop("_idx")
-     .write.mode("overwrite").option("header", True).csv(path))
+     .write.option("header", True).csv(path))
     return single_csv_file(report.sparkSession, path)
 
 
@@ -80,7 +80,7 @@ def write_by_group(report: DataFrame, path: str, fmt: str = "csv") -> None:
     # writers into one task
     parts = 4 * report.sparkSession.sparkContext.defaultParallelism
     writer = (report.repartition(parts, "facet", "group_id")
-              .write.mode("overwrite").partitionBy("facet", "group_id").format(fmt))
+              .write.partitionBy("facet", "group_id").format(fmt))
     if fmt == "csv":
         writer = writer.option("header", True)
     writer.save(path)
@@ -103,7 +103,7 @@ def write_side_features(coded: DataFrame, path: str) -> None:
     from recordqa.operators.completeness import with_side_counts
     wide = with_side_counts(coded).select(
         *CODE_COLUMNS, *[F.col("side_counts")[i].alias(f) for i, f in enumerate(FIELD_CATALOG)])
-    wide.write.mode("overwrite").parquet(path)
+    wide.write.parquet(path)
 
 
 def write_chunks(df: DataFrame, path: str, rows_per_file: int) -> DataFrame:
@@ -111,7 +111,7 @@ def write_chunks(df: DataFrame, path: str, rows_per_file: int) -> DataFrame:
 
     Returns one row per written file with its row count.
     """
-    df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     spark = df.sparkSession
     return (spark.read.parquet(path)
             .groupBy(F.input_file_name().alias("file"))
@@ -141,10 +141,10 @@ def write_feature_csv(df: DataFrame, path: str, header_path: str) -> list[str]:
             return F.col(f"`{c}`")
         return number_text(F.col(f"`{c}`"), isinstance(typ, T.IntegralType)).alias(c)
     text_cols = [text(c) for c in cols]
-    df.select(*text_cols).write.mode("overwrite").option("header", False).csv(path)
+    df.select(*text_cols).write.option("header", False).csv(path)
     spark = df.sparkSession
     (spark.createDataFrame([(",".join(cols),)], "value string").coalesce(1)
-     .write.mode("overwrite").text(header_path))
+     .write.text(header_path))
     return cols
 
 

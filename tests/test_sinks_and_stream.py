@@ -15,7 +15,7 @@ from recordqa.streaming.ingest import records_table, run_ingest
 
 
 def test_report_csv_reads_back_in_order(spark, small):
-    back = report_csv_job(spark, small, tempfile.mkdtemp(prefix="run-"))
+    back = report_csv_job(spark, small, tempfile.mkdtemp(prefix="run-") + "/out")
     report = completeness_statistics(Corpus(spark, small))
     cols = ["facet", "group_id", "field", "count", "sum", "min", "max", "median"]
     assert sorted(back.select(*cols).collect()) == sorted(report.select(*cols).collect())
@@ -26,7 +26,7 @@ def test_report_csv_reads_back_in_order(spark, small):
 
 
 def test_group_folders_hold_their_rows(spark, small):
-    folders = group_folders_job(spark, small, tempfile.mkdtemp(prefix="run-"))
+    folders = group_folders_job(spark, small, tempfile.mkdtemp(prefix="run-") + "/out")
     report = completeness_statistics(Corpus(spark, small))
     expected = {(r.facet, r.group_id): r["count"] for r in
                 report.groupBy("facet", "group_id").count().collect()}
@@ -34,7 +34,7 @@ def test_group_folders_hold_their_rows(spark, small):
 
 
 def test_chunks_are_bounded(spark, small):
-    files = chunked_export_job(spark, small, rows_per_file=7, out=tempfile.mkdtemp(prefix="run-"))
+    files = chunked_export_job(spark, small, rows_per_file=7, out=tempfile.mkdtemp(prefix="run-") + "/out")
     rows = [r.rows for r in files.collect()]
     assert max(rows) <= 7 and sum(rows) == Corpus(spark, small).records.count()
 
