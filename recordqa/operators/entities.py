@@ -11,19 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordqa.functions.joins import join_lookup
 from recordqa.functions.plan import compute_once
 from recordqa.functions.sql import field_size_dynamic, first_entity, lit, str_array, trim_ws
 from recordqa.schema import CONTEXTUAL_TYPES, ENTITY_FIELDS, LINKABLE_FIELDS
 
-# Largest number of exact-name rules turned into an inline lookup map.
-MAX_INLINE_NAMES = 100_000
-
 
 class VocabularyRules:
-    """Vocabulary detection rules: exact names, ordered rewrites, protected prefixes."""
+    """Vocabulary detection rules: a table of exact names (entity_name, label), ordered
+    rewrites and protected prefixes."""
 
-    def __init__(self, names: dict[str, str], rewrites: list[tuple[str, str]],
-                 protect: list[str]):
+    def __init__(self, names: DataFrame, rewrites: list[tuple[str, str]], protect: list[str]):
         self.names = names
         self.rewrites = rewrites
         self.protect = protect
@@ -32,25 +30,29 @@ class VocabularyRules:
     def from_table(cls, rules: DataFrame) -> "VocabularyRules":
         """Load rules from a (rule_no, kind, pattern, replacement) table.
 
-        The rule table is a small dictionary that does not grow with the
-        corpus; it is collected once to build the classification expression.
+        Rewrites and protected prefixes, a few dozen hand-written rules, become
+        one expression.  Exact names may be many, so they stay a table; of
+        repeated names the first rule counts.
         """
-        n = rules.count()
-        if n > MAX_INLINE_NAMES:
-            raise ValueError(f"{n} vocabulary rules exceed the inline limit {MAX_INLINE_NAMES}")
-        names: dict[str, str] = {}
+        names = rules.filter("kind = 'name'").groupBy(F.col("pattern").alias("entity_name")).agg(
+            F.min_by("replacement", "rule_no").alias("label"))
         rewrites, protect = [], []
-        for r in rules.orderBy("rule_no").collect():
-            if r["kind"] == "name":
-                names.setdefault(r["pattern"], r["replacement"])
-            elif r["kind"] == "rewrite":
+        for r in rules.filter("kind IN ('rewrite', 'protect')").orderBy("rule_no").collect():
+            if r["kind"] == "rewrite":
                 rewrites.append((r["pattern"], r["replacement"]))
-            elif r["kind"] == "protect":
+            else:
                 protect.append(r["pattern"])
         return cls(names, rewrites, protect)
 
-    def vocabulary_expr(self, id_expr: str) -> str:
-        """SQL giving the vocabulary of an (already trimmed) entity id."""
+    def add_vocabulary(self, df: DataFrame) -> DataFrame:
+        """Add ``vocabulary`` and ``detected`` for the (already trimmed) ``entity_id``."""
+        named = join_lookup(df, self.names, F.col("entity_id") == F.col("entity_name"))
+        return (named.withColumn("vocabulary", F.coalesce("label", F.expr(self.rewritten_expr("entity_id"))))
+                .withColumn("detected", F.col("vocabulary") != F.col("entity_id"))
+                .drop("entity_name", "label"))
+
+    def rewritten_expr(self, id_expr: str) -> str:
+        """SQL giving the vocabulary of an entity id that no exact name rule covers."""
         cur = id_expr
         for pattern, replacement in self.rewrites:
             cur = f"regexp_replace({cur}, {lit(pattern)}, {lit(replacement)})"
@@ -58,12 +60,8 @@ class VocabularyRules:
             protected = " OR ".join(f"contains(_v, {lit(p)})" for p in self.protect)
         else:
             protected = "false"
-        rewritten = (f"element_at(transform(array({cur}), _v -> CASE WHEN {protected} THEN _v "
-                     f"ELSE regexp_replace(_v, '(?s)^([^/]*/).*$', '$1') END), 1)")
-        if self.names:
-            pairs = ", ".join(f"{lit(k)}, {lit(v)}" for k, v in self.names.items())
-            return f"coalesce(map({pairs})[{id_expr}], {rewritten})"
-        return rewritten
+        return (f"element_at(transform(array({cur}), _v -> CASE WHEN {protected} THEN _v "
+                f"ELSE regexp_replace(_v, '(?s)^([^/]*/).*$', '$1') END), 1)")
 
 
 def entity_edges(coded: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -107,16 +105,12 @@ def with_edge_measures(edges: DataFrame, rules: VocabularyRules | None = None) -
     """Add cardinality, linkage and (with rules) vocabulary and detected."""
     out = (edges.withColumn("cardinality", F.expr(cardinality_expr()))
            .withColumn("linkage", F.expr(linkage_expr())))
-    if rules is not None:
-        out = (out.withColumn("vocabulary", F.expr(rules.vocabulary_expr("entity_id")))
-               .withColumn("detected", F.col("vocabulary") != F.col("entity_id")))
-    return out
+    return out if rules is None else rules.add_vocabulary(out)
 
 
 def classify_ids(ids: DataFrame, rules: VocabularyRules) -> DataFrame:
     """(entity_id, vocabulary, detected) for a table of distinct ids."""
-    return ids.select("entity_id", F.expr(rules.vocabulary_expr("entity_id")).alias("vocabulary")) \
-        .withColumn("detected", F.col("vocabulary") != F.col("entity_id"))
+    return rules.add_vocabulary(ids.select("entity_id"))
 
 
 def _with_reach(records: DataFrame) -> DataFrame:

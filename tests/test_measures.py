@@ -6,7 +6,7 @@ import pytest
 
 from conftest import lines_frame
 from recordqa.operators.completeness import side_cardinality, problem_catalog, record_report
-from recordqa.operators.entities import (VocabularyRules, disconnected_entities, entity_edges,
+from recordqa.operators.entities import (VocabularyRules, classify_ids, disconnected_entities, entity_edges,
                                          unreachable_entities, with_edge_measures)
 from recordqa.operators.dimensions import add_codes, dimension_names
 from recordqa.operators.languages import language_tags
@@ -107,7 +107,8 @@ def test_side_cardinality_counts_linked_entities(record):
 
 def test_vocabulary_rules(spark):
     rules = VocabularyRules(
-        names={"http://thesaurus.example.net/concept/0": "Example Thesaurus"},
+        names=spark.range(150_000).selectExpr("concat('http://thesaurus.example.net/concept/', id) AS entity_name",
+                                              "'Example Thesaurus' AS label"),
         rewrites=[(r"^[Hh][Tt][Tt][Pp][Ss]?://", "[pld]"),
                   (r"^\[pld\]places\.example\.com/loc/", "[pld]places.example.com/"),
                   (r"^\[pld\]data\.example\.edu/([0-9]+)/.*$", "[pld]data.example.edu/$1")],
@@ -116,8 +117,7 @@ def test_vocabulary_rules(spark):
                                  ("http://thesaurus.example.net/concept/0",), ("#local",),
                                  ("http://data.example.edu/12/x/y",)], "entity_id string")
     got = {r.entity_id: (r.vocabulary, r.detected) for r in
-           ids.selectExpr("entity_id", f"{rules.vocabulary_expr('entity_id')} AS vocabulary")
-           .selectExpr("*", "vocabulary <> entity_id AS detected").collect()}
+           classify_ids(ids, rules).collect()}
     assert got["http://people.example.org/1"] == ("[pld]people.example.org/", True)
     assert got["https://places.example.com/loc/5"] == ("[pld]places.example.com/", True)
     assert got["http://thesaurus.example.net/concept/0"] == ("Example Thesaurus", True)
