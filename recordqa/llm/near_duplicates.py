@@ -13,8 +13,13 @@ pairs.  The steps:
 3. Signatures are cut into bands; texts with an equal band share a bucket.
 4. In each bucket the most central text, the one that shares most buckets, is
    compared with all texts of other classes and then leaves the bucket.  This
-   repeats with the classes found so far, smallest class first, as long as it
-   finds links.  A bucket of any size never forms all its pairs.
+   repeats with the classes found so far, smallest class first, as long as each
+   round at least halves the pairs left.  So a large group of copies never forms
+   all its pairs.
+5. Where a bucket still holds several classes, all pairs between them are
+   compared, in blocks that spread over the tasks.  Texts of one template that
+   are just below the limit cost most here, since nothing but a comparison can
+   tell which of them are linked.
 
 Texts of fewer than five words are one shingle; null and wordless texts are
 like no other.  Rows with a null id are left out of classes.  Words are
@@ -41,6 +46,10 @@ REGISTERS = BANDS * ROWS
 CHUNK_SHINGLES = 1_000_000
 # Largest bitmap of wanted ids sent to all executors: 8 MB.
 FILTER_BITS = 1 << 26
+# Fewer pairs than this are compared at once instead of in further rounds.
+FEW_PAIRS = 1_000_000
+# Texts and bytes of shingles in a block, and shingles compared at a time.
+BLOCK_TEXTS, BLOCK_BYTES, SLICE = 256, 8_000_000, 4096
 
 
 def mixed(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -144,6 +153,56 @@ def alike(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([similar(a, b) for a, b in zip(left, right)], dtype=bool)
 
 
+def close_pairs(left: list[bytes], right: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``left`` and ``right`` of the packed shingle sets that are similar enough."""
+    sets = [np.frombuffer(packed, np.uint32) for packed in (*left, *right)]
+    sizes = np.array([len(s) for s in sets])
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = uses[column] > 1
+    owner, column = np.repeat(np.arange(len(sets)), sizes)[several], (np.cumsum(uses > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(left), len(right)))
+    for first in range(0, int((uses > 1).sum()), SLICE):
+        part = slice(*np.searchsorted(column, [first, first + SLICE]))
+        has = np.zeros((len(sets), SLICE), np.float32)
+        has[owner[part], column[part] - first] = 1
+        common += has[:len(left)] @ has[len(left):].T
+    return np.nonzero(common >= SIMILARITY * (sizes[:len(left), None] + sizes[len(left):] - common))
+
+
+def links_between_classes(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """All links (a, b) between the classes of each bucket in ``placed`` (bucket, doc_id, class_id).
+
+    Texts of a bucket's largest class are compared with the others only.
+    """
+    largest = placed.groupBy("bucket", "class_id").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "class_id")).alias("most")).select("bucket", F.col("most.class_id").alias("largest"))
+    rows = stored(placed.join(largest, "bucket").join(sets, "doc_id").select(
+        "bucket", "doc_id", "class_id", "packed", (F.col("class_id") == F.col("largest")).alias("main")), "mixed-buckets")
+    blocks = lambda main: F.ceil(F.greatest(
+        F.count_if(main) / BLOCK_TEXTS, F.sum(F.when(main, F.octet_length("packed")).otherwise(0)) / BLOCK_BYTES))
+    counts = rows.groupBy("bucket").agg(blocks(~F.col("main")).alias("others"), blocks(F.col("main")).alias("mains"))
+    at = F.xxhash64("doc_id")
+    dealt = rows.join(counts, "bucket").withColumn("block", F.when(
+        F.col("main"), F.col("others") + F.pmod(at, "mains")).otherwise(F.pmod(at, "others")))
+    met = F.sequence(F.lit(0).cast("long"), F.when(F.col("main"), F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1)
+    cells = dealt.withColumn("met", F.explode(met)).select(
+        "bucket", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"), "block", "doc_id", "class_id", "packed")
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        left, right = cell[cell["block"] == cell["low"]], cell[cell["block"] == cell["high"]]
+        if left.empty or right.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype=cell["doc_id"].dtype)
+        i, j = close_pairs(list(left["packed"]), list(right["packed"]))
+        a, b = left.iloc[i], right.iloc[j]
+        apart = a["class_id"].to_numpy() != b["class_id"].to_numpy()
+        return pd.DataFrame({"a": a["doc_id"].to_numpy()[apart], "b": b["doc_id"].to_numpy()[apart]})
+
+    kind = placed.schema["doc_id"].dataType.simpleString()
+    return stored(cells.groupBy("bucket", "low", "high").applyInPandas(compare, f"a {kind}, b {kind}").distinct(), "links")
+
+
 def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Classes (doc_id, class_id) after joining those that ``links`` (a, b) connect.
 
@@ -171,21 +230,26 @@ def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
 def link_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Classes (doc_id, class_id) of the documents in ``members`` (bucket, doc_id, shared)."""
     classes = stored(members.select("doc_id").distinct().withColumn("class_id", F.col("doc_id")), "classes")
+    before = None
     while True:
         placed = members.join(classes, "doc_id")
         sizes = placed.groupBy("bucket", "class_id").agg(
             F.count("*").alias("n"), F.min(F.struct(-F.col("shared"), "doc_id")).alias("central"))
-        pivots = stored(sizes.groupBy("bucket").agg(F.min(F.struct("n", "central", "class_id")).alias("p"), F.count("*").alias("n"))
-                        .where("n > 1").select("bucket", F.col("p.central.doc_id").alias("pivot"), F.col("p.class_id").alias("pivot_class")), "pivots")
-        if pivots.isEmpty():
+        pivots = stored(sizes.groupBy("bucket").agg(F.min(F.struct("n", "central", "class_id")).alias("p"), F.count("*").alias("n"),
+                                                     ((F.sum("n").cast("double") ** 2 - F.sum(F.col("n").cast("double") ** 2)) / 2).alias("left"))
+                        .where("n > 1").select("bucket", F.col("p.central.doc_id").alias("pivot"), F.col("p.class_id").alias("pivot_class"), "left"), "pivots")
+        left = pivots.agg(F.sum("left")).first()[0]
+        if left is None:
             return classes
+        if before is not None and (left < FEW_PAIRS or left > before / 2):
+            mixed = placed.join(pivots.select("bucket"), "bucket", "left_semi")
+            return stored(merge_classes(classes, links_between_classes(mixed, sets)), "classes")
+        before = left
         pairs = (placed.join(pivots, "bucket").where("class_id != pivot_class")
                  .select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct())
         side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("packed").alias(f"packed_{name}"))
         links = stored(pairs.join(side("a"), "a").join(side("b"), "b")
                        .where(alike("packed_a", "packed_b")).select("a", "b"), "links")
-        if links.isEmpty():
-            return classes
         classes = stored(merge_classes(classes, links), "classes")
         compared = pivots.select("bucket", F.col("pivot").alias("doc_id"))
         members = stored(members.join(pivots.select("bucket"), "bucket", "left_semi")

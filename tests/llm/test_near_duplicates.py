@@ -42,6 +42,20 @@ def test_classes_equal_all_pairs(spark):
     assert nd.duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_links_inside_a_family_of_unlinked_texts(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_TEXTS", 16)
+    frame, texts = [f"t{k}" for k in range(264)], {}
+    for i in range(120):  # 76% alike; every fourth text has a partner that is 81% like it
+        own = [f"o{i}x{k}" for k in range(36)]
+        texts[i] = " ".join(frame[:132] + own + frame[132:])
+        if i % 4 == 0:
+            texts[1000 + i] = " ".join(frame[:132] + own[:10] + [f"p{i}x{k}" for k in range(26)] + frame[132:])
+    wanted = brute_force_classes(texts)
+    assert len(set(wanted.values())) == 120
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in nd.duplicate_classes(docs).collect()} == wanted
+
+
 def test_bitmap_keeps_all_wanted_rows_and_drops_most_others(spark):
     docs = spark.range(-3000, 3000).withColumnRenamed("id", "doc_id")
     wanted = docs.where("doc_id % 7 = 0")
