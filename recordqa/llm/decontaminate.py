@@ -8,18 +8,21 @@ the whole item if it has fewer.
 
 Null or wordless texts match nothing, null or wordless items add nothing;
 items that repeat are all reported.  The automaton is sent to every executor,
-so the items' size is checked first: test sets are small against a corpus, and
-``MAX_ITEM_BYTES`` of text take under 1 GB; larger sets are refused with an
-error and can be passed in parts.
+and ``MAX_ITEM_BYTES`` of text take under 1 GB.  Larger sets are split into parts
+of whole items; the documents pass one automaton after the other, and the matches
+of each document are merged.  No window crosses items, so the result is the same.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
-from recordqa.llm.texts import per_text, utf8
+from recordqa.llm.texts import per_text, stored, utf8
 from recordqa.sources.tables import read_table
 
 WINDOW = 10
@@ -140,13 +143,20 @@ class ItemAutomaton:
         return spans, items
 
 
-def build_automaton(items: DataFrame, window: int = WINDOW) -> ItemAutomaton:
-    """Automaton of the columns item_id and text, after a check of their size."""
+def item_parts(items: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]:
+    """The columns item_id and text as lists of ids and words, each of at most ``MAX_ITEM_BYTES`` of text.
+
+    An item is never split, so a larger one is a part of its own.  There is always a first part.
+    """
     usable = items.where("text is not null").select(F.col("item_id").cast("string"), utf8().alias("text"))
-    size = usable.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"the items have {size} bytes, over {MAX_ITEM_BYTES}; pass them in parts")
-    return ItemAutomaton([(r.item_id or "", fold_words(bytes(r.text))) for r in usable.toLocalIterator()], window)
+    part, size = [], 0
+    for row in usable.toLocalIterator():
+        if part and size + len(row.text) > MAX_ITEM_BYTES:
+            yield part
+            part, size = [], 0
+        part.append((row.item_id or "", fold_words(bytes(row.text))))
+        size += len(row.text)
+    yield part
 
 
 def contamination_column(spark: SparkSession, automaton: ItemAutomaton):
@@ -167,10 +177,48 @@ def contamination_column(spark: SparkSession, automaton: ItemAutomaton):
     return per_text(make, "n_words long, n_hit long, spans array<long>, items array<string>")
 
 
+def merge_spans(parts: list[list[int]]) -> list[int]:
+    """Spans of several parts, start and end in turn, with those that touch made one."""
+    merged: list[int] = []
+    for begin, end in sorted((p[i], p[i + 1]) for p in parts for i in range(0, len(p), 2)):
+        if merged and begin <= merged[-1]:
+            merged[-1] = max(merged[-1], end)
+        else:
+            merged += [begin, end]
+    return merged
+
+
+@F.pandas_udf(StructType().add("n_hit", LongType()).add("spans", ArrayType(LongType())))
+def merged(parts: pd.Series) -> pd.DataFrame:
+    spans = [merge_spans(list(row)) for row in parts]
+    return pd.DataFrame({"n_hit": [sum(s[1::2]) - sum(s[::2]) for s in spans], "spans": spans})
+
+
+def with_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` and a column _match: n_words, n_hit, spans (start and end word of each in turn) and items."""
+    spark, parts = docs.sparkSession, item_parts(items)
+    part, following = next(parts), next(parts, None)
+    if following is None:
+        return docs.withColumn("_match", contamination_column(spark, ItemAutomaton(part, window))(utf8()))
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = None
+    while part is not None:
+        column = contamination_column(spark, ItemAutomaton(part, window))
+        matches = rows.select("_row", column(utf8()).alias("m")).select("_row", "m.*")
+        # The first part has a match of every row, since it also brings the word counts.
+        found = stored(matches, "matches") if found is None else found.union(stored(matches.where("n_hit > 0"), "matches"))
+        part, following = following, next(parts, None)
+    whole = found.groupBy("_row").agg(
+        F.first("n_words").alias("n_words"), F.collect_list("spans").alias("spans"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    whole = whole.withColumn("hit", merged("spans")).select(
+        "_row", F.struct("n_words", "hit.n_hit", "hit.spans", "items").alias("_match"))
+    return rows.join(whole, "_row").drop("_row")
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """doc_id, n_words, n_hit, spans (start and end word of each in turn) and items of every row."""
-    column = contamination_column(docs.sparkSession, build_automaton(items, window))
-    return docs.select("doc_id", column(utf8()).alias("m")).select("doc_id", "m.*")
+    return with_matches(docs.select("doc_id", "text"), items, window).select("doc_id", "_match.*")
 
 
 def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -187,6 +235,12 @@ def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join([*out, text[done:]])
 
 
+@F.pandas_udf(StringType())
+def without_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    return pd.Series([None if text is None else cut_spans(text, list(zip(s[::2], s[1::2]))).decode("utf-8", "replace")
+                      for text, s in zip(texts, spans)], dtype=object)
+
+
 def remove_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW,
                          max_coverage: float = 0.5) -> DataFrame:
     """The rows of ``docs`` without passages shared with the items.
@@ -195,20 +249,9 @@ def remove_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW
     than ``max_coverage`` is dropped.  All columns stay; other texts keep every
     character.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(build_automaton(items, window))
-
-    def make():
-        def clean(text: bytes) -> tuple[bool, str | None]:
-            words = fold_words(text)
-            spans, _ = sent.value.match(words)
-            if sum(end - begin for begin, end in spans) > max_coverage * len(words):
-                return False, None
-            return True, cut_spans(text, spans).decode("utf-8", "replace") if spans else None
-        return lambda texts: pd.DataFrame([clean(t) for t in texts], columns=["keep", "cut"])
-
-    found = docs.withColumn("_contamination", per_text(make, "keep boolean, cut string")(utf8()))
-    return (found.where("_contamination.keep")
-            .withColumn("text", F.coalesce("_contamination.cut", "text")).drop("_contamination"))
+    found = with_matches(docs, items, window).where(F.col("_match.n_hit") <= max_coverage * F.col("_match.n_words"))
+    matching = F.when(F.size("_match.spans") > 0, utf8())
+    return found.withColumn("text", F.coalesce(without_spans(matching, "_match.spans"), "text")).drop("_match")
 
 
 def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:

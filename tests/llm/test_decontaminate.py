@@ -42,3 +42,14 @@ def test_odd_rows_and_removal(spark):
     assert set(kept) == {1, 2, 3} and kept[1].text is None and kept[3].spans == "x"
     assert kept[3].text == "Start: " + "word " * 20 + "! End."
     assert dc.find_contamination(docs.limit(0), items.limit(0)).count() == 0
+
+
+def test_items_over_the_size_of_one_automaton(spark, monkeypatch):
+    rng = random.Random(8)
+    draw = lambda n: " ".join(rng.choice("abcd") for _ in range(n))
+    docs = spark.createDataFrame([(i // 2, draw(rng.randint(0, 60))) for i in range(60)] + [(None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(str(k % 25), draw(rng.randint(3, 12))) for k in range(30)], "item_id string, text string")
+    results = lambda: [sorted(map(repr, f(docs, items, 5).collect())) for f in (dc.find_contamination, dc.remove_contamination)]
+    whole = results()
+    monkeypatch.setattr(dc, "MAX_ITEM_BYTES", 200)
+    assert len(list(dc.item_parts(items))) > 2 and results() == whole
