@@ -31,3 +31,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and folder that Spark reports for its files."""
+    fs, jpath = _fs(spark, path)
+    return fs.makeQualified(jpath).toString()

@@ -24,20 +24,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON-lines files, plain or gzip, as record lines.
-
-    ``line_id`` is unique but not dense; ``line_no`` is not known for text
-    input and is left null.
-    """
-    return (spark.read.text(path)
-            .select(F.monotonically_increasing_id().alias("line_id"),
-                    F.input_file_name().alias("file"),
-                    F.lit(None).cast("bigint").alias("line_no"),
-                    F.lit(None).cast("timestamp").alias("loaded_at"),
-                    F.col("value").alias("line")))
-
-
 def parse_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """Add ``doc`` (variant) and ``valid``.
 
