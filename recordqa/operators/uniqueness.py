@@ -1,8 +1,9 @@
 """Value uniqueness and term weights of descriptive fields.
 
 Corpus-wide frequencies come from one aggregation per (field, value) or
-(field, term) and are joined back to the records; adaptive execution splits a
-hot value's partition when one value is shared by a large part of the corpus.
+(field, term), with partial results, and are joined back to the records.  Values
+and terms that a large part of the corpus shares are joined where their rows
+are, so they never come together in one task.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordqa.functions.joins import join_common
 from recordqa.functions.plan import compute_once
+from recordqa.functions.spans import stored
 from recordqa.functions.sql import first_entity, lit
 from recordqa.schema import UNIQUENESS_FIELDS
 
@@ -37,10 +40,12 @@ def value_uniqueness(values: DataFrame) -> DataFrame:
     With n lines sharing a value and N lines having the field, the score is
     1 - ln(n)/ln(N), or 1 when N is 1.
     """
-    distinct_values = values.select("line_id", "field", F.explode(F.array_distinct("values")).alias("value"))
-    sharing = distinct_values.groupBy("field", "value").agg(F.count(F.lit(1)).alias("_sharing"))
-    having = values.groupBy("field").agg(F.count(F.lit(1)).alias("_having"))
-    joined = distinct_values.join(sharing, ["field", "value"]).join(having, "field")
+    distinct_values = stored(
+        values.select("line_id", "field", F.explode(F.array_distinct("values")).alias("value")), "field-values")
+    sharing = stored(distinct_values.groupBy("field", "value").agg(F.count(F.lit(1)).alias("_sharing")), "sharing")
+    having = distinct_values.groupBy("field").agg(F.count_distinct("line_id").alias("_having"))
+    joined = (join_common(distinct_values, sharing, ["field", "value"], "_sharing")
+              .join(F.broadcast(having), "field"))
     score = (F.when(F.col("_having") == 1, F.lit(1.0))
              .otherwise(1 - F.log(F.col("_sharing")) / F.log(F.col("_having"))))
     return (joined.groupBy("line_id", "field")
@@ -48,11 +53,13 @@ def value_uniqueness(values: DataFrame) -> DataFrame:
 
 
 def uniqueness_totals(values: DataFrame) -> DataFrame:
-    """(field, records, values): lines with the field and its distinct values."""
-    records = values.groupBy("field").agg(F.count(F.lit(1)).alias("records"))
-    distinct = (values.select("field", F.explode("values").alias("value"))
-                .groupBy("field").agg(F.count_distinct("value").alias("values")))
-    return records.join(distinct, "field").select("field", "records", "values")
+    """(field, records, values): lines with the field and its distinct values.
+
+    Each line counts once, on the first value it lists.
+    """
+    per_value = (values.select("field", F.posexplode("values").alias("pos", "value"))
+                 .groupBy("field", "value").agg(F.count_if(F.col("pos") == 0).alias("lines")))
+    return per_value.groupBy("field").agg(F.sum("lines").alias("records"), F.count(F.lit(1)).alias("values"))
 
 
 def term_weights(values: DataFrame) -> DataFrame:
@@ -61,9 +68,9 @@ def term_weights(values: DataFrame) -> DataFrame:
         "line_id", "field",
         F.explode(F.flatten(F.transform("values", lambda v: F.regexp_extract_all(
             F.lower(v), F.lit(TERM_PATTERN), 0)))).alias("term"))
-    tf = terms.groupBy("line_id", "field", "term").agg(F.count(F.lit(1)).alias("tf"))
-    df = tf.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
-    return (tf.join(df, ["field", "term"])
+    tf = stored(terms.groupBy("line_id", "field", "term").agg(F.count(F.lit(1)).alias("tf")), "terms")
+    df = stored(tf.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df")), "term-lines")
+    return (join_common(tf, df, ["field", "term"], "df")
             .select("line_id", "field", "term", F.col("tf").cast("bigint"), F.col("df").cast("bigint"),
                     (F.col("tf") / F.col("df")).alias("weight")))
 

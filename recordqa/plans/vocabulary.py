@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordqa.operators.authorities import entity_equivalence, link_suggestions
 from recordqa.operators.entities import (VocabularyRules, classify_ids, disconnected_entities,
                                          entity_edges, unreachable_entities, with_edge_measures)
 from recordqa.plans.corpus import Corpus
@@ -145,3 +146,13 @@ def disconnected_entity_report_job(spark: SparkSession, base: str) -> DataFrame:
 def unreachable_entities_job(spark: SparkSession, base: str) -> DataFrame:
     """Per record, the entities no proxy links to, and whether any link reaches them."""
     return unreachable_entities(Corpus(spark, base).records)
+
+
+def entity_equivalence_job(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of identifiers that records declare to be the same."""
+    return entity_equivalence(Corpus(spark, base).records)
+
+
+def link_suggestions_job(spark: SparkSession, base: str) -> DataFrame:
+    """Links for plain texts that equal a label of an entity known anywhere in the corpus."""
+    return link_suggestions(Corpus(spark, base).materialize().records)
