@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordqa.functions.spans import ranked
 from recordqa.operators.dimensions import clean_dictionary
 from recordqa.schema import DIMENSIONS
 
@@ -28,9 +29,8 @@ def dictionary_refresh(dictionary: DataFrame, dims: DataFrame) -> DataFrame:
     used = used_names(dims).withColumn("used", F.lit(True))
     top = old.groupBy("dimension").agg(F.max("code").alias("_top"))
     new = (used.join(old.select("dimension", "name"), ["dimension", "name"], "left_anti")
-           .join(top, "dimension", "left")
-           .withColumn("_rank", F.row_number().over(
-               Window.partitionBy("dimension").orderBy(F.col("name").cast("binary"))))
+           .select("dimension", "name"))
+    new = (ranked(new, ["dimension"], [F.col("name")], "_rank").join(F.broadcast(top), "dimension", "left")
            .select("dimension",
                    (F.coalesce(F.col("_top"), F.lit(0)) + F.col("_rank")).cast("int").alias("code"),
                    "name", F.lit(True).alias("is_new"), F.lit(True).alias("used")))

@@ -38,12 +38,12 @@ def value_uniqueness(values: DataFrame) -> DataFrame:
     """(line_id, field, value_count, score): mean rarity of a line's distinct values.
 
     With n lines sharing a value and N lines having the field, the score is
-    1 - ln(n)/ln(N), or 1 when N is 1.
+    1 - ln(n)/ln(N), or 1 when N is 1.  ``values`` are read several times and
+    should be a stored table.
     """
-    distinct_values = stored(
-        values.select("line_id", "field", F.explode(F.array_distinct("values")).alias("value")), "field-values")
+    distinct_values = values.select("line_id", "field", F.explode(F.array_distinct("values")).alias("value"))
     sharing = stored(distinct_values.groupBy("field", "value").agg(F.count(F.lit(1)).alias("_sharing")), "sharing")
-    having = distinct_values.groupBy("field").agg(F.count_distinct("line_id").alias("_having"))
+    having = values.groupBy("field").agg(F.count(F.lit(1)).alias("_having"))
     joined = (join_common(distinct_values, sharing, ["field", "value"], "_sharing")
               .join(F.broadcast(having), "field"))
     score = (F.when(F.col("_having") == 1, F.lit(1.0))

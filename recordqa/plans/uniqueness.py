@@ -6,14 +6,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordqa.functions.spans import stored
 from recordqa.operators.uniqueness import (field_values, term_weights, uniqueness_report,
                                            uniqueness_totals, value_uniqueness)
 from recordqa.plans.corpus import Corpus
 from recordqa.session import output_dir
 
 
+def stored_values(spark: SparkSession, base: str) -> DataFrame:
+    """Values of the scored fields, parsed once and written for the steps that follow."""
+    return stored(field_values(Corpus(spark, base).records), "field-values")
+
+
 def value_uniqueness_job(spark: SparkSession, base: str) -> DataFrame:
-    return value_uniqueness(field_values(Corpus(spark, base).records))
+    return value_uniqueness(stored_values(spark, base))
 
 
 def uniqueness_totals_job(spark: SparkSession, base: str) -> DataFrame:
