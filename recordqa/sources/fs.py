@@ -37,3 +37,9 @@ def full_path(spark: SparkSession, path: str) -> str:
     """The path with the scheme and folder that Spark reports for its files."""
     fs, jpath = _fs(spark, path)
     return fs.makeQualified(jpath).toString()
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder; callers pass only folders that they made in the same run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)

@@ -4,17 +4,14 @@ Two streaming queries read the same line source with a declared schema:
 
 * the reject query appends invalid lines to a quarantine table (file sink,
   exactly once through its own commit log);
-* the upsert query keeps, per record id, the latest valid version in Spark's
-  state store (``max_by`` over a streaming aggregation in update mode) and
-  writes each micro-batch's changed records to ``updates/batch_id=<n>``,
-  overwriting that batch's folder so a replayed batch after a restart writes
-  the same rows again instead of adding them twice.
-
-The records table is the newest update of every record id.  "Latest" orders by
-``loaded_at`` (null before any time), then ``line_id``, so a late line never
-replaces a newer version whichever batch it arrives in.  Both queries keep
-their progress in checkpoints, so stopping and restarting resumes without loss
-or repetition.
+* the upsert query merges each batch's latest versions into the records table,
+  which holds one line per record id and lies in buckets, so that a batch reads
+  and writes only the buckets it changes.
+
+"Latest" orders by ``loaded_at`` (null before any time), then ``line_id``, so a
+late line never replaces a newer version whichever batch it arrives in.  Both
+queries keep their progress in checkpoints, so stopping and restarting resumes
+without loss or repetition.
 """
 
 from __future__ import annotations
@@ -28,15 +25,16 @@ from pyspark.sql import types as T
 from recordqa.operators.normalize import dataset_name_expr, record_id_expr
 from recordqa.session import output_dir, prepare
 from recordqa.sources.lines import parse_lines, rejected_lines, valid_lines
+from recordqa.streaming.batch_table import BatchTable
 
 LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("file", T.StringType()),
     T.StructField("line_no", T.LongType()),
-    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
     T.StructField("line", T.StringType()),
 ])
-RECORD_COLUMNS = ["record_id", "line_id", "loaded_at", "dataset", "line"]
+RECORD_SCHEMA = "record_id string, line_id bigint, loaded_at timestamp_ntz, dataset string, line string"
 
 
 def read_line_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -50,23 +48,22 @@ def read_line_stream(spark: SparkSession, source: str, files_per_trigger: int |
     return reader.parquet(source)
 
 
-def latest_versions(lines: DataFrame) -> DataFrame:
-    """Per record id, the valid line with the latest (loaded_at, line_id)."""
-    records = valid_lines(parse_lines(lines)).select(
-        "line_id", "loaded_at", "line", F.expr(record_id_expr()).alias("record_id"),
-        F.expr(dataset_name_expr()).alias("dataset_name"))
-    ordering = F.struct(F.col("loaded_at").isNotNull().alias("has_time"),
-                        F.col("loaded_at").alias("time"), F.col("line_id").alias("id"))
-    version = F.struct("line_id", "loaded_at", F.col("dataset_name").alias("dataset"), "line")
-    return (records.filter(F.col("record_id").isNotNull())
-            .groupBy("record_id").agg(F.max_by(version, ordering).alias("v")))
+def latest(versions: DataFrame) -> DataFrame:
+    """Per record id, the version with the latest (loaded_at, line_id)."""
+    order = F.struct(F.col("loaded_at").isNotNull(), "loaded_at", "line_id")
+    columns = [c for c in versions.columns if c != "record_id"]
+    return versions.groupBy("record_id").agg(F.max_by(F.struct(*columns), order).alias("v")).select("record_id", "v.*")
 
 
-def _write_updates(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("record_id", "v.*")
-         .write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}")))
-    return write
+def record_versions(lines: DataFrame) -> DataFrame:
+    """record_id, line_id, loaded_at, dataset and line of every valid line that has a record id."""
+    return valid_lines(parse_lines(lines)).select(
+        F.expr(record_id_expr()).alias("record_id"), "line_id", "loaded_at",
+        F.expr(dataset_name_expr()).alias("dataset"), "line").where("record_id IS NOT NULL")
+
+
+def _records(spark: SparkSession, out: str) -> BatchTable:
+    return BatchTable(spark, os.path.join(out, "records"), RECORD_SCHEMA, ["record_id"])
 
 
 def run_ingest(spark: SparkSession, source: str, out: str, files_per_trigger: int | None = None,
@@ -85,8 +82,9 @@ def run_ingest(spark: SparkSession, source: str, out: str, files_per_trigger: in
                .option("path", os.path.join(out, "rejected"))
                .option("checkpointLocation", os.path.join(out, "checkpoints", "rejected"))
                .trigger(**trigger).start())
-    upserts = (latest_versions(lines).writeStream.outputMode("update")
-               .foreachBatch(_write_updates(os.path.join(out, "updates")))
+    records = _records(spark, out)
+    upserts = (lines.writeStream
+               .foreachBatch(lambda batch, number: records.merge(latest(record_versions(batch)), number, latest))
                .option("checkpointLocation", os.path.join(out, "checkpoints", "records"))
                .trigger(**trigger).start())
     if available_now:
@@ -95,11 +93,8 @@ def run_ingest(spark: SparkSession, source: str, out: str, files_per_trigger: in
 
 
 def records_table(spark: SparkSession, out: str) -> DataFrame:
-    """The latest version of every record: the newest update per record id."""
-    updates = spark.read.parquet(os.path.join(out, "updates"))
-    newest = F.max_by(F.struct(*RECORD_COLUMNS[1:]), F.col("batch_id"))
-    return (updates.groupBy("record_id").agg(newest.alias("r"))
-            .select("record_id", "r.*"))
+    """The latest version of every record."""
+    return _records(spark, out).read()
 
 
 def incremental_record_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from recordqa.plans.multilinguality import feature_csv_roundtrip
 from recordqa.operators.multilinguality import field_multilinguality
 from recordqa.plans.corpus import Corpus
-from recordqa.plans.scores import chunked_export_job, group_folders_job, report_csv_job
+from recordqa.plans.scores import chunked_export_job, completeness_scores_job, group_folders_job, report_csv_job
 from recordqa.plans.completeness import completeness_statistics
+from recordqa.streaming import monitor
 from recordqa.streaming.ingest import records_table, run_ingest
+from recordqa.streaming.monitor import monitor_table, run_monitor
 
 
 def test_report_csv_reads_back_in_order(spark, small):
@@ -86,3 +89,30 @@ def test_ingest_restart_equals_one_run(spark, small):
         if rid not in best or key > best[rid][0]:
             best[rid] = (key, r.line_id)
     assert {r.record_id: r.line_id for r in once} == {k: v[1] for k, v in best.items()}
+    assert all(r.loaded_at == next(x.loaded_at for x in lines if x.line_id == r.line_id) for r in once)
+
+
+def test_monitor_restart_equals_one_run(spark, small):
+    landing = tempfile.mkdtemp(prefix="run-")
+    _write_batches(spark, small, landing, 3)
+    one, two = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    run_monitor(spark, os.path.join(landing, "part=*"), one)
+    run_monitor(spark, os.path.join(landing, "part=1"), two)
+    # a batch that had finished its write, but not its checkpoint, runs again after a restart
+    late = monitor.daily_figures(spark.read.parquet(os.path.join(landing, "part=0")))
+    monitor._figures(spark, two).merge(late, 1, monitor._added)
+    run_monitor(spark, os.path.join(landing, "part=*"), two, files_per_trigger=1)
+    once = sorted(monitor_table(spark, one).collect(), key=str)
+    assert sorted(monitor_table(spark, two).collect(), key=str) == once
+
+    from reference_model import parse
+    expected = defaultdict(lambda: [0, 0])
+    for r in spark.read.parquet(os.path.join(small, "record_lines.parquet")).collect():
+        figures = expected[r.file.split("/")[0], r.loaded_at and r.loaded_at.date()]
+        figures[0] += 1
+        figures[1] += parse(r.line) is None
+    assert {(r.dataset, r.day): [r.lines, r.rejected] for r in once} == expected
+    totals = {r.line_id: r.score for r in completeness_scores_job(spark, small).where("category = 'total'").collect()}
+    valid = sum((r.lines - r.rejected) * (r.completeness or 0) for r in once)
+    assert abs(valid - sum(totals.values())) < 1e-9
+    assert all((r.completeness is None) == (r.lines == r.rejected) for r in once)
