@@ -27,7 +27,7 @@ def _path(key: str) -> str:
     return f"$[\"{key}\"]"
 
 
-def _as_list(doc: str, key: str) -> str:
+def as_list(doc: str, key: str) -> str:
     """Value at a top-level key as a list of non-null variants."""
     p = lit(_path(key))
     return (f"filter(coalesce(try_variant_get({doc}, {p}, 'array<variant>'), "
@@ -129,13 +129,13 @@ def _all_entities(doc: str, bean: bool) -> str:
     parts = []
     for type_ in ENTITY_TYPES:
         if bean and type_ == "WebResource":
-            aggs = _as_list(doc, BEAN_LISTS["Aggregation"])
+            aggs = as_list(doc, BEAN_LISTS["Aggregation"])
             objects = (f"filter(flatten(transform({aggs}, a -> coalesce("
                        f"try_variant_get(a, {lit(_path(BEAN_WEB_RESOURCES))}, 'array<variant>'), "
                        f"array()))), x -> x IS NOT NULL AND NOT is_variant_null(x))")
         else:
             key = BEAN_LISTS[type_] if bean else PREFIXED_LISTS[type_]
-            objects = _as_list(doc, key)
+            objects = as_list(doc, key)
         parts.append(f"CAST({_entities(objects, type_, bean)} AS array<{ENTITY_TYPE}>)")
     return "concat(" + ", ".join(parts) + ")"
 
@@ -155,7 +155,7 @@ def record_id_expr(doc: str = "doc") -> str:
 
 def dataset_name_expr(doc: str = "doc") -> str:
     """First collection name of 'sets', null if missing or empty."""
-    return f"try_element_at(transform({_as_list(doc, 'sets')}, x -> try_variant_get(x, '$', 'string')), 1)"
+    return f"try_element_at(transform({as_list(doc, 'sets')}, x -> try_variant_get(x, '$', 'string')), 1)"
 
 
 def normalize(valid: DataFrame, keep: list[str] | None = None) -> DataFrame:

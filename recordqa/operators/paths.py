@@ -7,9 +7,10 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordqa.functions.plan import compute_once
 from recordqa.functions.sql import lit
-from recordqa.operators.normalize import record_id_expr
-from recordqa.schema import PREFIXED_LISTS
+from recordqa.operators.normalize import as_list, bean_key_to_prefixed, dialect_expr, record_id_expr
+from recordqa.schema import BEAN_LISTS, BEAN_SIDE_FLAG, BEAN_WEB_RESOURCES, PREFIXED_LISTS
 
 _STEP = re.compile(r"\.([^.\[\]]+)|\[\s*'([^']*)'\s*\]|\[\s*\"([^\"]*)\"\s*\]|\[(\d+|\*)\]")
 
@@ -67,37 +68,59 @@ def extract_paths(valid: DataFrame, paths: dict[str, str]) -> DataFrame:
     return valid.select("line_id", F.inline(F.array(*entries)))
 
 
-def _instance_variant(i: str) -> str:
-    return (f"CASE WHEN {i}.resource IS NOT NULL AND {i}.value IS NULL AND {i}.lang IS NULL "
-            f"THEN to_variant_object(named_struct('@resource', {i}.resource)) "
-            f"WHEN {i}.lang IS NOT NULL THEN to_variant_object(named_struct('@lang', {i}.lang, "
-            f"'#value', {i}.value)) "
-            f"ELSE CAST({i}.value AS VARIANT) END")
-
-
-def _entity_variant(e: str) -> str:
-    fields = (f"transform_values({e}.fields, (k, v) -> transform(v, i -> {_instance_variant('i')}))")
-    return (f"to_variant_object(map_concat(map('@about', CAST({e}.about AS VARIANT)), "
-            f"transform_values({fields}, (k, v) -> to_variant_object(v))))")
-
-
-def convert_dialect(records: DataFrame) -> DataFrame:
-    """Prefixed-dialect JSON text for each record (needs ``doc`` and ``entities``).
-
-    Prefixed records are returned as parsed; bean records are rebuilt from their
-    canonical entities: prefixed list keys, ``@about``, links as
-    ``{"@resource": uri}``, the side flag as ``["true"]``/``["false"]`` and web
-    resources moved to the top-level list.
+def _linked(value: str) -> str:
+    """SQL for a field value whose bare URIs become ``{"@resource": uri}``, in lists and inner lists too."""
+    def one(x: str) -> str:
+        text = f"CASE WHEN schema_of_variant({x}) = 'STRING' THEN try_variant_get({x}, '$', 'string') END"
+        return (f"CASE WHEN {text} LIKE 'http://%' OR {text} LIKE 'https://%' "
+                f"THEN to_variant_object(named_struct('@resource', {text})) ELSE {x} END")
+
+    def each(x: str, name: str, inner: str) -> str:
+        return (f"CASE WHEN schema_of_variant({x}) LIKE 'ARRAY%' THEN to_variant_object(transform("
+                f"try_variant_get({x}, '$', 'array<variant>'), {name} -> {inner})) ELSE {one(x)} END")
+
+    return each(value, "a", each("a", "b", one("b")))
+
+
+def _prefixed_entity(obj: str) -> str:
+    """SQL for one bean entity with prefixed keys; anything but an object stays as it is."""
+    name = f"CASE WHEN e.key = 'about' THEN '@about' ELSE {bean_key_to_prefixed('e.key')} END"
+    flag = "to_variant_object(array(CAST(lower(try_variant_get(e.value, '$', 'string')) = 'true' AS STRING)))"
+    value = (f"CASE WHEN e.key = 'about' THEN e.value WHEN e.key = {lit(BEAN_SIDE_FLAG)} AND "
+             f"schema_of_variant(e.value) IN ('BOOLEAN', 'STRING') THEN {flag} ELSE {_linked('e.value')} END")
+    entries = (f"transform(filter(map_entries(try_variant_get({obj}, '$', 'map<string,variant>')), "
+               f"e -> e.key <> {lit(BEAN_WEB_RESOURCES)}), e -> named_struct('k', {name}, 'v', {value}))")
+    # keys that map to one name give one field with the values of all, in order
+    joined = ("to_variant_object(flatten(transform(filter(s, y -> y.k = n), y -> "
+              "coalesce(try_variant_get(y.v, '$', 'array<variant>'), array(y.v)))))")
+    merged = (f"transform(array_distinct(transform(s, y -> y.k)), n -> struct(n, CASE WHEN "
+              f"size(filter(s, y -> y.k = n)) = 1 THEN filter(s, y -> y.k = n)[0].v ELSE {joined} END))")
+    return (f"CASE WHEN schema_of_variant({obj}) LIKE 'OBJECT%' THEN to_variant_object(map_from_entries("
+            f"transform(array({entries}), s -> {merged})[0])) ELSE {obj} END")
+
+
+def convert_dialect(valid: DataFrame) -> DataFrame:
+    """Prefixed-dialect JSON text for each valid line with its parsed ``doc``.
+
+    Prefixed records are returned as parsed.  In bean records the entity lists and
+    their fields get prefixed names, ids become ``@about``, bare URIs links, and the
+    side flag ``["true"]`` or ``["false"]``; web resources move to a top-level list.
+    Everything else stays as it is: scalars, inner lists and unknown keys too.
     """
-    pairs = [lit("identifier"), f"CAST({record_id_expr()} AS VARIANT)",
-             lit("sets"), "try_variant_get(doc, '$.sets', 'variant')"]
-    for type_, key in PREFIXED_LISTS.items():
-        ents = f"filter(entities, e -> e.type = {lit(type_)})"
-        keep = "true" if type_ == "WebResource" else f"size({ents}) > 0"
-        pairs += [lit(key), f"CASE WHEN {keep} THEN to_variant_object("
-                            f"transform({ents}, e -> {_entity_variant('e')})) END"]
-    top = f"map_filter(map({', '.join(pairs)}), (k, v) -> v IS NOT NULL)"
+    lists = {BEAN_LISTS[t]: key for t, key in PREFIXED_LISTS.items() if t in BEAN_LISTS}
+    web = PREFIXED_LISTS["WebResource"]
+    resources = (f"flatten(transform({as_list('doc', BEAN_LISTS['Aggregation'])}, "
+                 f"o -> {as_list('o', BEAN_WEB_RESOURCES)}))")
+    found = ", ".join([*(f"named_struct('k', {lit(key)}, 'v', {as_list('doc', bean)})" for bean, key in lists.items()),
+                       f"named_struct('k', {lit(web)}, 'v', {resources})"])
+    entities = (f"transform(filter(array({found}), l -> size(l.v) > 0 OR l.k = {lit(web)}), l -> "
+                f"named_struct('k', l.k, 'v', to_variant_object(transform(l.v, o -> {_prefixed_entity('o')}))))")
+    taken = ", ".join(lit(k) for k in [*lists, *lists.values(), web])
+    others = (f"transform(filter(map_entries(try_variant_get(doc, '$', 'map<string,variant>')), e -> e.key NOT IN ({taken})), "
+              f"e -> named_struct('k', e.key, 'v', CASE WHEN e.key = 'identifier' AND record_id IS NOT NULL "
+              f"THEN CAST(record_id AS VARIANT) ELSE e.value END))")
+    records = compute_once(valid, {"record_id": record_id_expr(), "dialect": dialect_expr()}, keep=["line_id", "doc"])
     return records.select(
         "line_id",
         F.expr(f"CASE WHEN dialect = 'prefixed' THEN to_json(doc) "
-               f"ELSE to_json(to_variant_object({top})) END").alias("json"))
+               f"ELSE to_json(to_variant_object(map_from_entries(concat({others}, {entities})))) END").alias("json"))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from recordqa.operators.dictionaries import dictionary_refresh, new_entries, prune_dictionary
 from recordqa.operators.dimensions import CODE_COLUMNS
 from recordqa.operators.facets import facet_record_counts
-from recordqa.operators.normalize import normalize
 from recordqa.operators.paths import convert_dialect, extract_paths
 from recordqa.operators.records import duplicate_ids, restrict_records, skip_enrichments
 from recordqa.plans.corpus import Corpus
@@ -61,9 +60,7 @@ def extract_paths_job(spark: SparkSession, base: str,
 
 def convert_dialect_job(spark: SparkSession, base: str) -> DataFrame:
     """Every valid record as prefixed-dialect JSON text."""
-    valid = Corpus(spark, base).valid
-    with_entities = normalize(valid, keep=["doc"])
-    return convert_dialect(with_entities)
+    return convert_dialect(Corpus(spark, base).valid)
 
 
 def skip_enrichments_job(spark: SparkSession, base: str) -> DataFrame:

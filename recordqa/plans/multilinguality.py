@@ -80,8 +80,12 @@ def middle_median_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def metric_table_job(spark: SparkSession, base: str) -> DataFrame:
+    return metric_table(Corpus(spark, base))
+
+
+def metric_table(corpus: Corpus) -> DataFrame:
     """Whole-corpus statistics per metric, one column per statistic."""
-    hist = metric_histogram(Corpus(spark, base)).filter(F.col("facet") == "all")
+    hist = metric_histogram(corpus).filter(F.col("facet") == "all")
     stats = metric_statistics(hist)
     return stats.select("field", "count", "mean", "min", "max", "stddev",
                         F.col("median").alias("lower_median"),

@@ -55,6 +55,31 @@ def write_report_csv(report: DataFrame, path: str) -> str:
     return single_csv_file(report.sparkSession, path)
 
 
+# Text of any kind survives: quotes are doubled, backslashes are plain characters,
+# blanks stay, and an empty text is written as "", a null as nothing.
+EXACT_CSV = {"header": True, "escape": '"', "multiLine": True,
+             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_ordered_csv(report: DataFrame, path: str, order: list[F.Column]) -> str:
+    """Write a report as one CSV file with a header, its lines in the given order.
+
+    One task writes the file, so this is for reports that people read; sorting
+    spills to disk if need be.  Returns the file's path.
+    """
+    keys = [k.alias(f"_key{i}") for i, k in enumerate(order)]
+    names = [f"_key{i}" for i in range(len(order))]
+    (report.select("*", *keys).repartition(1).sortWithinPartitions(*names).drop(*names)
+     .write.options(**EXACT_CSV).csv(path))
+    return single_csv_file(report.sparkSession, path)
+
+
+def read_ordered_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read such a file back with ``line_no``, the position (from 1) after the header."""
+    rows = spark.read.schema(schema).options(**EXACT_CSV).csv(path)
+    return rows.withColumn("line_no", F.monotonically_increasing_id() + 1)
+
+
 def single_csv_file(spark: SparkSession, path: str) -> str:
     files = list_files(spark, path, ".csv")
     if len(files) != 1:

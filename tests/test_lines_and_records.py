@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import lines_frame
 from recordqa.operators.normalize import normalize
+from recordqa.operators.paths import convert_dialect
 from recordqa.plans.corpus import Corpus
 from recordqa.sources.lines import split_invalid
 from reference_model import normalize as model_normalize, parse
@@ -136,3 +137,23 @@ def test_converted_text_normalizes_to_the_same_entities(spark, small):
         assert r.dialect == "prefixed" and r.record_id == src.record_id
         key = lambda e: (e[0], e[1])
         assert sorted(_plain(r.entities), key=key) == sorted(_plain(src.entities), key=key)
+
+
+def test_conversion_changes_only_names_and_links(spark):
+    # made-up record with shapes that must survive
+    bean = {"identifier": "//7/a", "extra": {"x": [1, None]}, "sets": ["s"], "places": [], "agents": None,
+            "proxies": [{"about": "http://p", "edmType": "TEXT", "dcDate": 1900, "aggregatorProxy": True, "own": None,
+                         "dcTitle": [["a", "http://b"], "http://c", {"@lang": "en", "#value": "d"}, []],
+                         "dcType": "https://t", "dcSubject": ["one"], "dc:subject": "two"}],
+            "aggregatorAggregation": {"about": "g", "edmCountry": ["x"]},
+            "aggregations": [{"about": "a", "webResources": [{"about": "http://w", "dcRights": "r"}]}]}
+    expected = {"identifier": "/7/a", "extra": {"x": [1, None]}, "sets": ["s"],
+                "ore:Proxy": [{"@about": "http://p", "edm:type": "TEXT", "dc:date": 1900, "edm:aggregatorProxy": ["true"],
+                               "own": None, "dc:title": [["a", {"@resource": "http://b"}], {"@resource": "http://c"},
+                                                         {"@lang": "en", "#value": "d"}, []],
+                               "dc:type": {"@resource": "https://t"}, "dc:subject": ["two", "one"]}],
+                "edm:AggregatorAggregation": [{"@about": "g", "edm:country": ["x"]}],
+                "ore:Aggregation": [{"@about": "a"}], "edm:WebResource": [{"@about": "http://w", "dc:rights": "r"}]}
+    corpus = Corpus(spark, "", lines=lines_frame(spark, [json.dumps(bean)]))
+    found = convert_dialect(corpus.valid).first()
+    assert json.loads(found.json) == expected
