@@ -56,7 +56,8 @@ def write_report_csv(report: DataFrame, path: str) -> str:
 
 
 # Text of any kind survives: quotes are doubled, backslashes are plain characters,
-# blanks stay, and an empty text is written as "", a null as nothing.
+# blanks stay, and an empty text is written as "", a null as nothing.  On reading,
+# a null value that no text has keeps the two apart.
 EXACT_CSV = {"header": True, "escape": '"', "multiLine": True,
              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -76,7 +77,7 @@ def write_ordered_csv(report: DataFrame, path: str, order: list[F.Column]) -> st
 
 def read_ordered_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read such a file back with ``line_no``, the position (from 1) after the header."""
-    rows = spark.read.schema(schema).options(**EXACT_CSV).csv(path)
+    rows = spark.read.schema(schema).options(**EXACT_CSV).option("nullValue", "\0").csv(path)
     return rows.withColumn("line_no", F.monotonically_increasing_id() + 1)
 
 
