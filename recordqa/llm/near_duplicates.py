@@ -43,7 +43,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 REGISTERS = BANDS * ROWS
-CHUNK_SHINGLES = 1_000_000
+CHUNK_SHINGLES = 60_000
 # Largest bitmap of wanted ids sent to all executors: 8 MB.
 FILTER_BITS = 1 << 26
 # Fewer pairs than this are compared at once instead of in further rounds.
@@ -102,8 +102,7 @@ def _sketch():
         bands = np.zeros(rows.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for k in range(ROWS):
             bands = mixed(bands + rows[:, :, k], k)
-        return [(xxhash.xxh3_128_digest(b" ".join(w)), b.astype(np.int64)) if w else (None, b[:0].astype(np.int64))
-                for w, b in zip(words, bands)]
+        return [(text_digest(w), b.astype(np.int64) if w else b[:0].astype(np.int64)) for w, b in zip(words, bands)]
 
     def work(texts: pd.Series) -> pd.DataFrame:
         rows, part, size = [], [], 0
@@ -117,12 +116,20 @@ def _sketch():
     return work
 
 
+def text_digest(words: list[bytes]) -> bytes | None:
+    """What texts of equal words have in common; None for wordless texts."""
+    return xxhash.xxh3_128_digest(b" ".join(words)) if words else None
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """doc_id and the sorted distinct shingles of each text, as packed 32-bit hashes."""
+    """doc_id, digest and the sorted distinct shingles of each text, as packed 32-bit hashes."""
     def make():
-        return lambda texts: pd.DataFrame({"packed": [
-            np.unique(shingles(fold_words(t)).astype(np.uint32)).tobytes() for t in texts]})
-    return docs.select("doc_id", per_text(make, "packed binary")(utf8()).alias("s")).select("doc_id", "s.packed")
+        def work(texts: pd.Series) -> pd.DataFrame:
+            words = [*map(fold_words, texts)]
+            return pd.DataFrame({"digest": [*map(text_digest, words)], "packed": [
+                np.unique(shingles(w).astype(np.uint32)).tobytes() for w in words]})
+        return work
+    return docs.select("doc_id", per_text(make, "digest binary, packed binary")(utf8()).alias("s")).select("doc_id", "s.*")
 
 
 def likely_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -256,33 +263,63 @@ def link_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
                          .join(compared, ["bucket", "doc_id"], "left_anti"), "buckets")
 
 
-def duplicate_classes(docs: DataFrame) -> DataFrame:
-    """doc_id and class_id, the smallest id of its class, of every row of ``docs`` (doc_id, text)."""
+def text_classes(docs: DataFrame) -> DataFrame:
+    """doc_id, digest and class of every row of ``docs`` (doc_id, text).
+
+    ``class_id`` and ``class_digest`` are those of the class's first text: the one
+    with the smallest id, of several with that id the one with the smallest
+    digest.  Distinct texts are numbered and compared by number, so rows may share
+    an id.  Rows without words or id have no class of others and no class_digest.
+    """
     docs = docs.select("doc_id", "text")
     sketch = per_text(_sketch, "digest binary, bands array<long>")(utf8())
     sketches = stored(docs.select("doc_id", sketch.alias("s")).select("doc_id", "s.*"), "signatures")
     firsts = stored(sketches.where("digest is not null and doc_id is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "distinct-texts")
+        F.min("doc_id").alias("id"), F.first("bands").alias("bands")).withColumn(
+        "doc_id", F.monotonically_increasing_id()), "distinct-texts")
     entries = firsts.select("doc_id", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = entries.join(shared, "bucket")
     central = members.groupBy("doc_id").agg(F.sum("n").alias("shared"))
     members = stored(members.drop("n").join(central, "doc_id"), "buckets")
-    wanted = members.select("doc_id").distinct()
-    sets = stored(shingle_sets(likely_in(docs, wanted).join(wanted, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
-    linked = link_classes(members, sets).select(F.col("doc_id").alias("first"), "class_id")
-    copies = sketches.select("doc_id", "digest").join(
-        firsts.select("digest", F.col("doc_id").alias("first")), "digest", "left").join(linked, "first", "left")
-    return copies.select("doc_id", F.coalesce("class_id", "first", "doc_id").alias("class_id"))
+    wanted = firsts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select(
+        "digest", F.col("id").alias("doc_id"), F.col("doc_id").alias("number"))
+    wanted = stored(wanted, "wanted-texts")
+    found = shingle_sets(likely_in(docs, wanted.select("doc_id"))).join(wanted, ["doc_id", "digest"])
+    sets = stored(found.select(F.col("number").alias("doc_id"), "packed").dropDuplicates(["doc_id"]), "shingles")
+    linked = link_classes(members, sets)
+    classes = firsts.select("doc_id", "digest", "id").join(linked, "doc_id", "left").withColumn(
+        "class_id", F.coalesce("class_id", "doc_id"))
+    names = classes.groupBy("class_id").agg(F.min(F.struct("id", "digest")).alias("name"))
+    named = classes.join(names, "class_id").select("digest", F.col("name.id").alias("class_id"), F.col("name.digest").alias("class_digest"))
+    return sketches.where("doc_id is not null").select("doc_id", "digest").join(named, "digest", "left").withColumn(
+        "class_id", F.coalesce("class_id", "doc_id")).unionByName(
+        sketches.where("doc_id is null").select("doc_id", "digest"), allowMissingColumns=True)
+
+
+def duplicate_classes(docs: DataFrame) -> DataFrame:
+    """doc_id and class_id, the smallest id of its class, of every row of ``docs`` (doc_id, text)."""
+    return text_classes(docs).select("doc_id", "class_id")
 
 
 def remove_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each class, the one with the smallest id, with all its columns.
 
-    Rows with a null id stay.
+    Rows that share an id are told apart by their text.  Rows with a null id and
+    wordless texts all stay.
     """
-    others = duplicate_classes(docs).where("class_id != doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    classes = stored(text_classes(docs).where("doc_id is not null"), "text-classes")
+    others = classes.where("class_id != doc_id").select("doc_id")
+    repeated = stored(classes.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    digest = per_text(lambda: lambda texts: pd.DataFrame({"digest": [text_digest(fold_words(t)) for t in texts]}), "digest binary")
+    rows = docs.join(repeated, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"), digest(utf8()).alias("d"))
+    rows = stored(rows.select("row", F.col("row.doc_id").alias("doc_id"), "d.digest"), "repeated-rows")
+    first = classes.where("class_id = doc_id and class_digest = digest").select("doc_id", "digest").distinct()
+    kept = rows.where("digest is null").unionByName(
+        rows.join(first, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"]))
+    return docs.join(others.union(repeated), "doc_id", "left_anti").select(docs.columns).union(kept.select("row.*"))
 
 
 def document_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -31,7 +31,7 @@ MAX_LEARNING_ROWS = 12_000
 MAX_BEGINNINGS = 200
 BEGINNING_LETTERS = (3, 4, 5, 6, 8, 10)
 TOXIC_FROM = 0.3
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 # Two voters repeat each other if their errors within a class correlate this much.
 REPEATS_FROM = 0.15
 

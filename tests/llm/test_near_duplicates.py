@@ -62,3 +62,13 @@ def test_bitmap_keeps_all_wanted_rows_and_drops_most_others(spark):
     kept = {r.doc_id for r in nd.likely_in(docs, wanted).collect()}
     assert {i for i in range(-3000, 3000) if i % 7 == 0} <= kept and len(kept) < 1200
     assert nd.likely_in(docs, wanted.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_told_apart(spark):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (3, "c"), (3, "c"), (4, "C!"), (5, None), (5, None), (6, ""), (None, "a"), (7, "d"), (7, "d e")]
+    docs = spark.createDataFrame([(i, t, n) for n, (i, t) in enumerate(rows)], "doc_id long, text string, digest int")
+    kept = nd.remove_near_duplicates(docs)
+    found = [(r.doc_id, r.text) for r in kept.collect()]
+    assert kept.columns == docs.columns
+    assert sorted(found, key=str) == sorted(
+        [(1, "a"), (2, "b"), (3, "c"), (5, None), (5, None), (6, ""), (None, "a"), (7, "d"), (7, "d e")], key=str)
