@@ -49,7 +49,7 @@ FILTER_BITS = 1 << 26
 # Fewer pairs than this are compared at once instead of in further rounds.
 FEW_PAIRS = 1_000_000
 # Texts and bytes of shingles in a block, and shingles compared at a time.
-BLOCK_TEXTS, BLOCK_BYTES, SLICE = 256, 8_000_000, 4096
+BLOCK_TEXTS, BLOCK_BYTES, SLICE = 1024, 8_000_000, 4096
 
 
 def mixed(values: np.ndarray, salt: int = 0) -> np.ndarray:
