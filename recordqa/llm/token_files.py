@@ -1,4 +1,4 @@
-"""Document lengths from flat token files that have no index.
+"""Flat token files without an index: writing them, and finding document lengths in them.
 
 Such a file holds the token ids of many documents one after the other, each
 document ended by a separator id.  Files are cut into blocks; in each block one
@@ -8,29 +8,129 @@ documents ended before it, so documents may span any number of blocks.
 
 Empty documents count 0 tokens.  Tokens after the last separator are a document
 of their own that is marked as not complete; bytes that do not fill a token are
-ignored; an empty file has no documents.  A file may have up to 2 GB, the
-largest binary value Spark reads.
+ignored; an empty file has no documents.
+
+Files that this module writes come with a list of their documents, so that each
+length finds its ``doc_id``.  Null texts count as empty; repeated rows and rows
+without an id are counted one by one; texts may have any length.
 """
 
 from __future__ import annotations
 
+import os
+import re
+import uuid
+from collections.abc import Iterator
+from urllib.parse import quote
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from recordqa.llm.texts import per_text
+from recordqa.session import checkpoint_dir
+from recordqa.sources.tables import read_table
+
 BLOCK_TOKENS = 1 << 18
+# Larger files are read by byte ranges; Spark reads others whole, from any file system.
+WHOLE_BYTES = 1 << 28
+VOCABULARY = "piece_bpe_32k.model"
+SEPARATOR = 2  # the vocabulary's end mark, which no text produces
+LINE_END = SEPARATOR.to_bytes(2, "little").decode()
+CACHED_WORDS = 150_000
+
+
+class PieceEncoder:
+    """Packed 16-bit ids of whole texts, remembering those of each word.
+
+    No piece of the vocabulary has a space after another sign, so a text's ids are
+    those of its parts cut at such spaces.  Each part gets its space back from the
+    model, which puts one before whatever it encodes.
+    """
+
+    split = re.compile("(?<=[^ \u2581]) ").split
+
+    def __init__(self, path: str) -> None:
+        import sentencepiece
+
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.encode = model.encode
+        self.space = np.array([model.piece_to_id("\u2581")], "<u2").tobytes()
+        self.known: dict[str, bytes] = {}
+
+    def _part(self, part: str) -> bytes:
+        ids = np.array(self.encode(part), "<u2").tobytes() or self.space
+        if len(part) < 100:
+            if len(self.known) >= CACHED_WORDS:
+                self.known.clear()
+            self.known[part] = ids
+        return ids
+
+    def __call__(self, text: str) -> bytes:
+        known, encode = self.known, self._part
+        return b"".join([known.get(p) or encode(p) for p in self.split(text)]) if text else b""
+
+
+def write_token_files(docs: DataFrame, vocabulary: str, path: str) -> None:
+    """Write ``docs`` (doc_id, text) as flat files of 16-bit ids, each document ended by SEPARATOR.
 
+    The files stand in ``path``/kind=tokens.  Files of the same names in
+    ``path``/kind=documents list the documents in each, with their places.
+    One task writes both, in one go, so they agree even if a task is repeated.
+    """
+    def make():
+        encode = PieceEncoder(vocabulary)
+        return lambda texts: pd.DataFrame({"ids": [encode(t or "") for t in texts]})
+
+    coded = docs.select("doc_id", F.monotonically_increasing_id().alias("place"), per_text(make, "ids binary")("text").alias("t"))
+    entry = F.to_json(F.struct("place", F.col("doc_id").cast("string").alias("doc_id")))
+    line = lambda kind, value: F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+    lines = coded.select("place", F.explode(F.array(
+        line("documents", entry), line("tokens", F.col("t.ids").cast("string")))).alias("line")).select("place", "line.*")
+    lines.sortWithinPartitions("kind", "place").select("kind", "value").write.partitionBy("kind").option(
+        "lineSep", LINE_END).text(path)
+
+
+def listed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """File name, document (its number in the file, from 0) and doc_id as text, from the lists beside token files."""
+    lines = spark.read.option("lineSep", LINE_END).text(os.path.join(path, "kind=documents"))
+    entry = F.from_json("value", "place long, doc_id string")
+    return lines.select(F.col("_metadata.file_name").alias("name"), entry.alias("e")).select(
+        "name", F.col("e.place").bitwiseAND((1 << 33) - 1).alias("document"), "e.doc_id")
 
-def read_blocks(spark: SparkSession, path: str, token_bytes: int = 2, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """file, n_tokens of the file, block number and packed tokens of each block."""
+
+def read_blocks(spark: SparkSession, path: str, token_bytes: int = 2, block_tokens: int = BLOCK_TOKENS,
+                whole_bytes: int = WHOLE_BYTES) -> DataFrame:
+    """file, n_tokens of the file, block number and packed tokens of each block.
+
+    Files of more than ``whole_bytes`` are dealt out to the tasks block by block.
+    These must be on a file system that pyarrow opens by its address.
+    """
     step = block_tokens * token_bytes
     files = spark.read.format("binaryFile").load(path).where("length > 0")
+    n_tokens = F.floor(F.col("length") / token_bytes).alias("n_tokens")
     starts = F.sequence(F.lit(0), F.col("length").cast("int") - 1, F.lit(step))
     blocks = F.transform(starts, lambda at: F.substring("content", at + 1, F.lit(step)))
-    return files.select(F.col("path").alias("file"), F.floor(F.col("length") / token_bytes).alias("n_tokens"),
-                        F.posexplode(blocks).alias("block", "tokens"))
+    whole = files.where(F.col("length") <= whole_bytes).select(
+        F.col("path").alias("file"), n_tokens, F.posexplode(blocks).alias("block", "tokens"))
+    large = files.where(F.col("length") > whole_bytes).select(F.col("path").alias("file"), n_tokens, F.explode(
+        F.sequence(F.lit(0), F.floor((F.col("length") - 1) / step).cast("int"))).alias("block"))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        for batch in batches:
+            for at in range(len(batch)):
+                row = batch.iloc[at:at + 1]
+                address = re.sub("^file:/+", "file:///", row["file"].iat[0])
+                system, name = fs.FileSystem.from_uri(quote(address, safe=":/%"))
+                with system.open_input_file(name) as source:
+                    source.seek(int(row["block"].iat[0]) * step)
+                    yield row.assign(tokens=[source.read(step)])
+
+    return whole.union(large.repartition("file", "block").mapInPandas(read, whole.schema))
 
 
 def separator_column(separator: int, token_bytes: int = 2):
@@ -65,3 +165,21 @@ def document_lengths(blocks: DataFrame, separator: int, token_bytes: int = 2,
     start = F.when(F.col("i") == 0, F.col("begin")).otherwise(F.get("ends", F.col("i") - 1) + 1)
     return every.select("file", (F.col("before") + F.col("i")).alias("document"), start.alias("start"),
                         (F.col("end") - start).alias("n_tokens"), (F.col("end") < F.col("n_tokens")).alias("complete"))
+
+
+def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """doc_id and n_tokens of every row of ``docs`` (doc_id, text), found in token files written for it."""
+    if docs.isEmpty():
+        return docs.selectExpr("doc_id", "0L AS n_tokens", "'' AS name", "0L AS document", "0L AS start")
+    spark = docs.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "token-files", uuid.uuid4().hex[:12])
+    write_token_files(docs, vocabulary, path)
+    lengths = document_lengths(read_blocks(spark, os.path.join(path, "kind=tokens")), SEPARATOR)
+    named = lengths.withColumn("name", F.substring_index("file", "/", -1))
+    return named.join(listed_documents(spark, path), ["name", "document"]).select(
+        F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "n_tokens", "name", "document", "start")
+
+
+def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Tokens of every document, and where they stand in the token files."""
+    return count_tokens(read_table(spark, base, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
