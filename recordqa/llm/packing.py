@@ -35,7 +35,7 @@ from recordqa.sources.tables import read_table
 CAPACITY = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -49,6 +49,7 @@ class WordEncoder:
     The vocabulary never joins characters across spaces, so a text's ids are
     those of its space-separated parts.  Parts of plain letters, with signs after
     them, go to the model directly; all others take the tokenizer's full path.
+    The strings of special tokens inside a text become those tokens.
     """
 
     PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,:;!?*#$%&|()+-]*)")
@@ -57,7 +58,6 @@ class WordEncoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}

@@ -10,9 +10,7 @@ from recordqa.llm import packing
 
 
 def tokenizer():
-    found = Tokenizer.from_file(packing.vocabulary_path())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(packing.vocabulary_path())
 
 
 def test_word_ids_equal_whole_text_ids():
