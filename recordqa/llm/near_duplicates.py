@@ -132,11 +132,12 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", per_text(make, "digest binary, packed binary")(utf8()).alias("s")).select("doc_id", "s.*")
 
 
-def likely_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def likely_in(docs: DataFrame, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
     """Rows of ``docs`` whose doc_id is in ``wanted``, and a few others whose hash is the same.
 
     The ids become a bitmap of bounded size, so other texts are dropped before
-    any shuffle.  The more ids there are, the more other texts stay.
+    any shuffle.  The more ids there are, the more other texts stay.  With
+    ``left_anti`` the result is the rest of the rows.
     """
     bits = min(FILTER_BITS, 32 * max(wanted.count(), 1024))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
@@ -145,7 +146,13 @@ def likely_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     at = F.bitmap_bit_position(place)
     byte = F.conv(F.hex(F.substring("bitmap", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     found = F.getbit(byte, (at % 8).cast("int")) == 1
-    return docs.join(F.broadcast(parts), (F.bitmap_bucket_number(place) == F.col("part")) & found, "left_semi")
+    return docs.join(F.broadcast(parts), (F.bitmap_bucket_number(place) == F.col("part")) & found, how)
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is not in ``ids``; only texts that are likely in it get shuffled."""
+    return likely_in(docs, ids, "left_anti").union(
+        likely_in(docs, ids).join(ids, "doc_id", "left_anti").select(docs.columns))
 
 
 @F.pandas_udf(BooleanType())
@@ -312,14 +319,14 @@ def remove_near_duplicates(docs: DataFrame) -> DataFrame:
     others = classes.where("class_id != doc_id").select("doc_id")
     repeated = stored(classes.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
-        return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+        return without(docs, others)
     digest = per_text(lambda: lambda texts: pd.DataFrame({"digest": [text_digest(fold_words(t)) for t in texts]}), "digest binary")
     rows = docs.join(repeated, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"), digest(utf8()).alias("d"))
     rows = stored(rows.select("row", F.col("row.doc_id").alias("doc_id"), "d.digest"), "repeated-rows")
     first = classes.where("class_id = doc_id and class_digest = digest").select("doc_id", "digest").distinct()
     kept = rows.where("digest is null").unionByName(
         rows.join(first, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"]))
-    return docs.join(others.union(repeated), "doc_id", "left_anti").select(docs.columns).union(kept.select("row.*"))
+    return without(docs, others.union(repeated)).union(kept.select("row.*"))
 
 
 def document_duplicates(spark: SparkSession, base: str) -> DataFrame:

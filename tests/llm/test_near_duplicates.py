@@ -62,6 +62,8 @@ def test_bitmap_keeps_all_wanted_rows_and_drops_most_others(spark):
     kept = {r.doc_id for r in nd.likely_in(docs, wanted).collect()}
     assert {i for i in range(-3000, 3000) if i % 7 == 0} <= kept and len(kept) < 1200
     assert nd.likely_in(docs, wanted.limit(0)).count() == 0
+    rest = nd.without(docs.union(docs.limit(1)).union(docs.selectExpr("null").limit(2)), wanted)
+    assert rest.count() == 1 + 2 + docs.where("doc_id % 7 != 0").count() - (docs.first()[0] % 7 == 0)
 
 
 def test_rows_that_share_an_id_are_told_apart(spark):
