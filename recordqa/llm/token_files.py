@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -39,38 +40,43 @@ WHOLE_BYTES = 1 << 28
 VOCABULARY = "piece_bpe_32k.model"
 SEPARATOR = 2  # the vocabulary's end mark, which no text produces
 LINE_END = SEPARATOR.to_bytes(2, "little").decode()
-CACHED_WORDS = 150_000
+CACHED_WORDS = 250_000
 
 
 class PieceEncoder:
     """Packed 16-bit ids of whole texts, remembering those of each word.
 
-    No piece of the vocabulary has a space after another sign, so a text's ids are
-    those of its parts cut at such spaces.  Each part gets its space back from the
-    model, which puts one before whatever it encodes.
+    No piece of the vocabulary has a space after another sign, or a line break, so
+    a text's ids are those of its parts cut at such spaces and before line breaks.
+    The model puts a space before whatever it encodes.  This gives parts their
+    space back; where a part begins with a line break, it is taken off.
     """
 
-    split = re.compile("(?<=[^ \u2581]) ").split
+    split = re.compile("(?<=[^ \u2581]) |(?=\n)").split
 
     def __init__(self, path: str) -> None:
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.encode = model.encode
-        self.space = np.array([model.piece_to_id("\u2581")], "<u2").tobytes()
+        self.space = array("H", [model.piece_to_id("\u2581")]).tobytes()
         self.known: dict[str, bytes] = {}
 
-    def _part(self, part: str) -> bytes:
-        ids = np.array(self.encode(part), "<u2").tobytes() or self.space
-        if len(part) < 100:
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-            self.known[part] = ids
-        return ids
+    def _learn(self, parts: list[str]) -> None:
+        for part, ids in zip(parts, self.encode(parts, num_threads=1)):
+            packed = array("H", ids).tobytes() or self.space
+            self.known[part] = packed[2:] if part[:1] == "\n" else packed
 
     def __call__(self, text: str) -> bytes:
-        known, encode = self.known, self._part
-        return b"".join([known.get(p) or encode(p) for p in self.split(text)]) if text else b""
+        if not text:
+            return b""
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        parts = self.split(text)
+        new = [part for part in set(parts) if part not in self.known]
+        if new:
+            self._learn(new)
+        return b"".join(map(self.known.__getitem__, parts))
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, path: str) -> None:
