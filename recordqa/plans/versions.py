@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordqa.operators.completeness import with_completeness_counts
 from recordqa.operators.dimensions import add_codes, dimension_names
-from recordqa.operators.normalize import normalize
+from recordqa.operators.normalize import read_records
 from recordqa.plans.corpus import Corpus
 from recordqa.schema import COMPLETENESS_LABELS
 from recordqa.session import output_dir
@@ -61,8 +61,9 @@ def version_comparison(spark: SparkSession, base: str, old: str = "2026-01-01 00
     """Compare the corpus at two times, per dataset; writes the ids of the records that differ."""
     out = out or output_dir(spark, "version-comparison")
     corpus = Corpus(spark, base)
-    lines = corpus.valid.withColumn("digest", F.sha2("line", 256))
-    coded = add_codes(dimension_names(normalize(lines, keep=["loaded_at", "digest"])), corpus.dictionary)
+    lines = corpus.lines.withColumn("digest", F.sha2("line", 256))
+    valid = read_records(lines, keep=["loaded_at", "digest"]).where("valid")
+    coded = add_codes(dimension_names(valid), corpus.dictionary)
     records = with_completeness_counts(coded).select(
         "record_id", "line_id", "loaded_at", "dataset_code", "digest",
         F.expr("size(filter(field_counts, x -> x > 0))").alias("filled"))

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordqa.operators.completeness import with_completeness_counts
-from recordqa.operators.normalize import normalize
+from recordqa.operators.normalize import read_records
 from recordqa.schema import COMPLETENESS_LABELS
 from recordqa.session import output_dir, prepare
-from recordqa.sources.lines import parse_lines
 from recordqa.streaming.batch_table import BatchTable
 from recordqa.streaming.ingest import read_line_stream
 
@@ -26,7 +25,7 @@ KEY = ["dataset", "day"]
 
 def daily_figures(lines: DataFrame) -> DataFrame:
     """(dataset, day, lines, rejected, filled): ``filled`` sums the completeness fields that valid lines have."""
-    records = normalize(parse_lines(lines), keep=["file", "loaded_at", "valid"])
+    records = read_records(lines, keep=["file", "loaded_at"])
     filled = F.expr("size(filter(field_counts, x -> x > 0))")
     return with_completeness_counts(records).groupBy(
         F.substring_index("file", "/", 1).alias("dataset"), F.col("loaded_at").cast("date").alias("day")).agg(
